@@ -119,13 +119,10 @@ def active_roster(spark: SparkSession, tables: str) -> DataFrame:
 # Member directory
 # --------------------------------------------------------------------------
 
-def member_records(responses: DataFrame) -> DataFrame:
-    """Latest usable member record per member, as one flat row."""
-    parsed = parse_responses(responses, "member", schemas.MEMBER).where(F.col("value.id").isNotNull())
-    latest = latest_response(parsed)
-    v = F.col("value")
+def member_columns(v: Column) -> list[Column]:
+    """Flat member directory columns from a parsed member ``value``."""
     end = v["latestHouseMembership"]["membershipEndDate"]
-    return latest.select(
+    return [
         v["id"].alias("member_id"),
         v["nameDisplayAs"].alias("name_display"),
         v["nameListAs"].alias("name_list"),
@@ -137,7 +134,17 @@ def member_records(responses: DataFrame) -> DataFrame:
         v["latestHouseMembership"]["membershipFrom"].alias("membership_from"),
         end.alias("membership_end_date"),
         membership_status(end).alias("status"),
-    )
+    ]
+
+
+def usable_member_responses(responses: DataFrame) -> DataFrame:
+    """Successful member responses whose payload is an object with a numeric id."""
+    return parse_responses(responses, "member", schemas.MEMBER).where(F.col("value.id").isNotNull())
+
+
+def member_records(responses: DataFrame) -> DataFrame:
+    """Latest usable member record per member, as one flat row."""
+    return latest_response(usable_member_responses(responses)).select(*member_columns(F.col("value")))
 
 
 def split_by_status(members: DataFrame) -> tuple[DataFrame, DataFrame]:
