@@ -22,6 +22,7 @@ from civicflow.functions.text import (
     matched_phrases, mentions, mentions_phrase, unescape_amp,
 )
 from civicflow.operators.relational import latest_by
+from civicflow.operators.similarity import similar_pairs
 from civicflow.operators.series import utc_day
 from civicflow.plans.warehouse import clean_handles, warehouse_handles_snapshot
 from civicflow.session import run_dir, table
@@ -319,3 +320,18 @@ def duplicate_audit(posts: DataFrame) -> DataFrame:
 def post_duplicate_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Per author: exact repeats and repeated landings of the same post."""
     return duplicate_audit(table(spark, tables, "posts"))
+
+
+def near_duplicates(posts: DataFrame, threshold: float = 0.8, min_tokens: int = 5,
+                    stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
+    """Pairs of distinct posts whose token sets have Jaccard similarity of at least ``threshold``."""
+    docs = latest_posts(posts).select(
+        "post_id", F.array_distinct(content_tokens(F.col("text"), stop_words)).alias("tokens")
+    ).where(F.size("tokens") >= min_tokens)
+    pairs = similar_pairs(docs, "post_id", "tokens", threshold)
+    return pairs.select(F.col("id_a").alias("post_a"), F.col("id_b").alias("post_b"), "similarity")
+
+
+def near_duplicate_posts(spark: SparkSession, tables: str) -> DataFrame:
+    """Pairs of posts whose wording is nearly the same."""
+    return near_duplicates(table(spark, tables, "posts"))

@@ -13,15 +13,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job outputs.
 
-    It is read from ``spark.checkpoint.dir``; jobs never fall back to a
-    machine-local temporary folder, because on a cluster other executors
-    could not see it.
+    It is read from ``spark.checkpoint.dir``. When that is unset, a folder
+    under the session's warehouse directory (which a cluster keeps on shared
+    storage) is used instead; jobs never fall back to a machine-local
+    temporary folder, which other executors could not see.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can read"
-        )
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_civicflow"
     spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
