@@ -9,12 +9,18 @@ page stays small.
 
 from __future__ import annotations
 
+import sys
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The UDF travels to the Python workers with its code, so executors need not
+# have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PROFILE_CLASS = "col-sm-12 text-center mt-0"
 LINK_POSITION = 7
 
