@@ -33,3 +33,15 @@ def sf001():
 @pytest.fixture(scope="session")
 def sf0001():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.fixture(scope="session")
+def tmp_tables():
+    def folder(scale: str) -> str:
+        return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    return folder
