@@ -92,16 +92,34 @@ def phrase_pattern(phrases: Sequence[str]) -> str:
     return f"(^|[^{WORD}])({alternatives})($|[^{WORD}])"
 
 
+def _contains_any(lowered: Column, phrases: Sequence[str]) -> Column:
+    test = None
+    for p in phrases:
+        hit = lowered.contains(p.lower())
+        test = hit if test is None else test | hit
+    return test
+
+
 def mentions_phrase(text: Column | str, phrases: Sequence[str]) -> Column:
-    """True when ``text`` contains any of ``phrases`` as a whole phrase, ignoring case."""
-    return F.lower(_col(text)).rlike(phrase_pattern(phrases))
+    """True when ``text`` contains any of ``phrases`` as a whole phrase, ignoring case.
+
+    A plain substring test runs first and the word-boundary regex only on
+    texts that pass it, which is most of the saving on texts that mention
+    no phrase at all.
+    """
+    lowered = F.lower(_col(text))
+    return _contains_any(lowered, phrases) & lowered.rlike(phrase_pattern(phrases))
 
 
 def matched_phrases(text: Column | str, phrases: Sequence[str]) -> Column:
     """Array of the phrases (as spelled in ``phrases``) that ``text`` mentions."""
     lowered = F.lower(_col(text))
-    hits = [F.when(lowered.rlike(phrase_pattern([p])), F.lit(p)) for p in phrases]
-    return F.array_compact(F.array(*hits))
+    none = F.array().cast("array<string>")
+    hits = [
+        F.when(lowered.contains(p.lower()) & lowered.rlike(phrase_pattern([p])), F.array(F.lit(p))).otherwise(none)
+        for p in phrases
+    ]
+    return F.concat(*hits)
 
 
 def tokens(text: Column | str) -> Column:
@@ -110,11 +128,21 @@ def tokens(text: Column | str) -> Column:
 
 
 def content_tokens(text: Column | str, stop_words: Sequence[str] = STOP_WORDS) -> Column:
-    """Tokens of ``text`` without stop words."""
+    """Tokens of ``text`` without stop words, in order and with repeats."""
     stop = F.array(*[F.lit(w) for w in stop_words])
     return F.filter(tokens(text), lambda t: ~F.array_contains(stop, t))
 
 
+def content_token_set(text: Column | str, stop_words: Sequence[str] = STOP_WORDS) -> Column:
+    """Distinct tokens of ``text`` without stop words (no lambda, so it compiles with the stage)."""
+    return F.array_except(tokens(text), F.array(*[F.lit(w) for w in stop_words]))
+
+
+def is_content_token(term: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:
+    """True for a token that is not a stop word."""
+    return ~term.isin(*stop_words)
+
+
 def mentions(text: Column | str) -> Column:
     """Lower-cased handles mentioned as ``@handle`` (ASCII letters, digits, underscore)."""
     return F.transform(

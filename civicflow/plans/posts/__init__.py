@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicflow.functions.text import (
-    STOP_WORDS, WATCHED_PHRASES, compact_handle, content_tokens, is_blank_handle,
-    matched_phrases, mentions, mentions_phrase, unescape_amp,
+    STOP_WORDS, WATCHED_PHRASES, compact_handle, content_token_set, is_blank_handle, is_content_token,
+    matched_phrases, mentions, mentions_phrase, tokens, unescape_amp,
 )
 from civicflow.operators.relational import latest_by
 from civicflow.operators.similarity import similar_pairs
@@ -87,8 +87,16 @@ def keep_latest(candidates: DataFrame, posts: DataFrame, keep_first: bool = Fals
     return kept.drop("_latest")
 
 
-def latest_posts(posts: DataFrame) -> DataFrame:
-    """Every post once, from its latest landing (one aggregation, no filter to apply first)."""
+def latest_posts(posts: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Every post once, from its latest landing (one aggregation, no filter to apply first).
+
+    With ``columns`` only those columns (and ``post_id``) are carried through
+    the aggregation, so the shuffle holds no column the job does not use.
+    """
+    if columns is not None:
+        keep = ["post_id"] + [c for c in columns if c != "post_id"]
+        posts = posts.select(*dict.fromkeys(keep + ["fetched_at"]))
+        return latest_by(posts, ["post_id"], ["fetched_at"]).select(*keep)
     return latest_by(posts, ["post_id"], ["fetched_at"])
 
 
@@ -158,9 +166,10 @@ def term_counts(texts: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> Dat
     Tokens are counted per (term, post) first, so a very common term is
     combined inside each task before the shuffle by term.
     """
-    per_post = texts.select("post_id", F.explode(content_tokens(F.col("text"), stop_words)).alias("term")).groupBy(
-        "term", "post_id"
-    ).agg(F.count(F.lit(1)).alias("_n"))
+    words = texts.select("post_id", F.explode(tokens(F.col("text"))).alias("term"))
+    per_post = words.where(is_content_token(F.col("term"), stop_words)).groupBy("term", "post_id").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
     return per_post.groupBy("term").agg(
         F.sum("_n").cast("bigint").alias("n"), F.count(F.lit(1)).cast("bigint").alias("posts")
     )
@@ -168,7 +177,7 @@ def term_counts(texts: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> Dat
 
 def term_frequencies(posts: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """Word frequencies over every distinct landed post."""
-    return term_counts(latest_posts(posts).select("post_id", "text"), stop_words)
+    return term_counts(latest_posts(posts, ["text"]), stop_words)
 
 
 def post_term_frequencies(spark: SparkSession, tables: str) -> DataFrame:
@@ -325,8 +334,8 @@ def post_duplicate_audit(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicates(posts: DataFrame, threshold: float = 0.8, min_tokens: int = 5,
                     stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """Pairs of distinct posts whose token sets have Jaccard similarity of at least ``threshold``."""
-    docs = latest_posts(posts).select(
-        "post_id", F.array_distinct(content_tokens(F.col("text"), stop_words)).alias("tokens")
+    docs = latest_posts(posts, ["text"]).select(
+        "post_id", content_token_set(F.col("text"), stop_words).alias("tokens")
     ).where(F.size("tokens") >= min_tokens)
     pairs = similar_pairs(docs, "post_id", "tokens", threshold)
     return pairs.select(F.col("id_a").alias("post_a"), F.col("id_b").alias("post_b"), "similarity")

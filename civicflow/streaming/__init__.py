@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +36,21 @@ def table_stream(spark: SparkSession, tables: str, name: str, max_files_per_trig
 
 def run_until_caught_up(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
                         trigger_available_now: bool = True) -> None:
-    """Run ``handler`` on every micro-batch of ``stream`` until all landed input is processed."""
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    """Run ``handler`` on every micro-batch of ``stream`` until all landed input is processed.
+
+    Each micro-batch is persisted while its handler runs, since handlers
+    use it in several plans; a lost block is recomputed from the replayable
+    source files.
+    """
+
+    def persisted(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = stream.writeStream.foreachBatch(persisted).option("checkpointLocation", checkpoint)
     if trigger_available_now:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
@@ -55,8 +69,11 @@ class BatchIncrements:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
+    def write(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """Write the increment of ``batch_id`` and return it as read back from storage."""
+        path = f"{self.root}/batch_id={batch_id}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     def read(self, before: int | None = None) -> DataFrame | None:
         try:

@@ -56,7 +56,7 @@ def keyword_counts_stream(spark: SparkSession, posts: DataFrame, root: str,
         changed = merged.join(latest_in_batch.select("post_id", F.col("fetched_at").alias("_f")), "post_id").where(
             F.col("fetched_at") == F.col("_f")
         ).drop("_f")
-        history.write(changed, batch_id)
+        changed = history.write(changed, batch_id)
 
         def contribution(df: DataFrame, sign: int) -> DataFrame:
             return df.select(F.explode("phrases").alias("phrase"), "day", F.lit(sign).alias("delta"))
@@ -101,7 +101,7 @@ def post_monitor_stream(spark: SparkSession, posts: DataFrame, handles: DataFram
         if output.has_tag(str(batch_id)):
             return
         tracked = posts_by_handles(batch.select(*POST_COLUMNS), handles)
-        history.write(tracked, batch_id)
+        tracked = history.write(tracked, batch_id)
         touched = tracked.select(author_key(F.col("user_name")).alias("_author")).distinct()
         rows = history.read().drop("batch_id")
         rows = rows.join(touched, author_key(F.col("user_name")) == F.col("_author"), "left_semi")
