@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -113,6 +114,35 @@ class KeyState:
          .write.mode("append").parquet(self.root))
 
 
+def incremental_run(
+    spark: SparkSession,
+    batch: DataFrame,
+    state_path: str,
+    fn: Callable[[DataFrame], object],
+    key: str | Sequence[str] = "contact_id",
+    key_schema: str = "contact_id bigint",
+    batch_id: str = "0",
+):
+    """Process only the rows of ``batch`` whose key was not handled before, then record their keys.
+
+    ``fn`` receives the unseen rows and must finish its own writes before it
+    returns; keys are recorded only afterwards, so a failed run leaves the
+    state unchanged and is simply repeated. Every row of an unseen key is
+    passed on, including all addresses of a new contact, and keys whose rows
+    led to no change are recorded too. A batch id already recorded is not
+    run again. Returns what ``fn`` returned, or None for a replayed batch.
+    """
+    state = KeyState(spark, state_path, key_schema)
+    if state.has_batch(batch_id):
+        return None
+    keys = [key] if isinstance(key, str) else list(key)
+    seen = state.keys()
+    fresh = batch if seen is None else batch.join(seen, keys, "left_anti")
+    result = fn(fresh)
+    state.record(fresh.select(*keys), batch_id)
+    return result
+
+
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     """Truncate-and-load a warehouse table at ``path`` and return its row count.
 

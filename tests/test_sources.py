@@ -122,3 +122,23 @@ def test_scan_table_caps_rows(spark):
     df = spark.range(50).withColumnRenamed("id", "k")
     assert scan_table(df, 10).count() == 10
     assert [r.k for r in scan_table(df, 3, ["k"]).collect()] == [0, 1, 2]
+
+
+def test_incremental_run_handles_each_key_once_and_survives_a_failure(spark, folder):
+    from civicflow.sources.snapshots import incremental_run
+
+    state = f"{folder}/seen"
+    first = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "contact_id bigint, postal_code string")
+    got = incremental_run(spark, first, state, lambda df: sorted(tuple(r) for r in df.collect()), batch_id="0")
+    assert got == [(1, "a"), (1, "b"), (2, "c")]
+
+    second = spark.createDataFrame([(1, "z"), (3, "d")], "contact_id bigint, postal_code string")
+
+    def failing(df):
+        raise RuntimeError("write failed")
+
+    with pytest.raises(RuntimeError):
+        incremental_run(spark, second, state, failing, batch_id="1")
+    got = incremental_run(spark, second, state, lambda df: sorted(tuple(r) for r in df.collect()), batch_id="1")
+    assert got == [(3, "d")]
+    assert incremental_run(spark, second, state, lambda df: 1 / 0, batch_id="1") is None
