@@ -130,6 +130,10 @@ def first_assignments(
 ) -> DataFrame:
     """A new active relationship from ``run_date`` for each assignment of a contact with none."""
     fresh = assignments.join(current.select("contact_id_a"), "contact_id_a", "left_anti")
+    return _first_rows(fresh, run_date, type_id)
+
+
+def _first_rows(fresh: DataFrame, run_date: date, type_id: int) -> DataFrame:
     row = _change_row(
         F.col("contact_id_b"), F.lit(run_date), F.lit(None).cast("date"), 1,
         F.lit(None).cast("string"), type_id,
@@ -137,6 +141,20 @@ def first_assignments(
     return fresh.select("contact_id_a", F.inline(F.array(row)))
 
 
+def pair_with_current(assignments: DataFrame, current: DataFrame) -> DataFrame:
+    """Each assignment beside each current relationship of its contact, or beside nulls when it has none.
+
+    One left join serves both kinds of change: a row with a current
+    relationship to another constituency is a move (as in
+    :func:`changed_assignments`), and a row with none is a first assignment
+    (as in :func:`first_assignments`).
+    """
+    cur = current.select(
+        "contact_id_a", F.col("contact_id_b").alias("_current_b"), "start_date", "end_date", "description"
+    )
+    return assignments.select("contact_id_a", "contact_id_b").join(cur, "contact_id_a", "left")
+
+
 def _change_row(b: Column, start: Column, end: Column, active: int, desc: Column, type_id: int) -> Column:
     return F.struct(
         b.cast("bigint").alias("contact_id_b"),
@@ -172,8 +190,16 @@ def constituency_changes(
     )
     assignments = assign_constituency(eligible, lookup)
     current = active_relationships(relationships, eligible, type_id)
-    moved = close_and_open(changed_assignments(assignments, current), run_date, type_id)
-    first = first_assignments(assignments, current, run_date, type_id)
+    paired = pair_with_current(assignments, current)
+    changed = paired.where(
+        F.col("_current_b").isNotNull() & (F.col("_current_b") != F.col("contact_id_b"))
+    ).select(
+        "contact_id_a", F.col("contact_id_b").alias("new_contact_id_b"), F.col("_current_b").alias("contact_id_b"),
+        "start_date", "end_date", "description",
+    )
+    fresh = paired.where(F.col("_current_b").isNull()).select("contact_id_a", "contact_id_b")
+    moved = close_and_open(changed, run_date, type_id)
+    first = _first_rows(fresh, run_date, type_id)
     return moved.unionByName(first).select(*CHANGE_COLUMNS)
 
 
