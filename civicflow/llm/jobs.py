@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from civicflow.llm.bpe import decode, encode_texts, read_ranks
 from civicflow.llm.decontamination import benchmark_leaks
 from civicflow.llm.language_id import predict_language, train_language_model
+from civicflow.llm.licenses import TEMPLATES, license_notices
+from civicflow.llm.nearest import nearest_neighbours
 from civicflow.llm.quality import QualityModel, score_quality, train_quality_model
 from civicflow.llm.sampling import bounded_sample
 from civicflow.llm.sharding import layout, shard_documents
@@ -110,3 +112,23 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", F.coalesce(fold(5) == 0, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """License phrases and notices in every document, with where the phrases stand."""
+    found = license_notices(spark, table(spark, tables, "documents"), TEMPLATES)
+    phrases = F.filter("notices", lambda n: n["exact"])
+    return found.withColumn("phrases", phrases).select(
+        "doc_id", "n_words",
+        F.size("phrases").cast("bigint").alias("n_base"),
+        F.array_min("phrases.start").cast("bigint").alias("first_word"),
+        F.array_max("phrases.start").cast("bigint").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct("phrases.label")), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_distinct("notices.label")), ",").alias("labels"),
+        F.coalesce(F.array_max("notices.similarity"), F.lit(0.0)).alias("score"),
+    )
+
+
+def embedding_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one, among all."""
+    return nearest_neighbours(table(spark, tables, "embeddings"), F.col("vec_id") % 100 == 0)

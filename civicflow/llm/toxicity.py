@@ -50,15 +50,16 @@ def _distinct_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             )
 
 
-def pick_features(toxic: list[np.ndarray], unlabelled: list[np.ndarray], most: int = 4000, least_texts: int = 5) -> np.ndarray:
-    """Features that at least ``least_texts`` toxic texts share and that are three times as common there as elsewhere."""
+def pick_features(toxic: list[np.ndarray], unlabelled: list[np.ndarray], most: int = 4000, least_texts: int = 8,
+                  ratio: float = 8.0) -> np.ndarray:
+    """Features that at least ``least_texts`` toxic texts share and that are ``ratio`` times as common there as elsewhere."""
     features, counts = np.unique(np.concatenate([*toxic, np.empty(0, np.int64)]), return_counts=True)
     features, counts = features[counts >= least_texts], counts[counts >= least_texts]
     others, in_others = np.unique(np.concatenate([*unlabelled, np.empty(0, np.int64)]), return_counts=True)
     at = np.minimum(np.searchsorted(others, features), max(len(others) - 1, 0))
     elsewhere = np.where(others[at] == features, in_others[at], 0) if len(others) else np.zeros(len(features))
-    ratio = (counts / max(len(toxic), 1)) / ((elsewhere + 1) / max(len(unlabelled), 1))
-    kept = np.flatnonzero(ratio > 3)
+    times = (counts / max(len(toxic), 1)) / ((elsewhere + 1) / max(len(unlabelled), 1))
+    kept = np.flatnonzero(times > ratio)
     return np.sort(features[kept[np.argsort(-counts[kept], kind="stable")[:most]]])
 
 
