@@ -11,6 +11,7 @@ from civicflow.llm.bpe import decode, encode_texts, read_ranks
 from civicflow.llm.decontamination import benchmark_leaks
 from civicflow.llm.language_id import predict_language, train_language_model
 from civicflow.llm.licenses import TEMPLATES, license_notices
+from civicflow.llm.near_duplicates import similar_texts
 from civicflow.llm.nearest import nearest_neighbours
 from civicflow.llm.quality import QualityModel, score_quality, train_quality_model
 from civicflow.llm.sampling import bounded_sample
@@ -132,3 +133,8 @@ def document_licenses(spark: SparkSession, tables: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, tables: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one, among all."""
     return nearest_neighbours(table(spark, tables, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with the class of texts that it is similar to, and its number of similar documents."""
+    return similar_texts(table(spark, tables, "documents"))
