@@ -26,7 +26,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     mins = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     return both.join(mins, "u").where(F.col("v") > F.col("u")).select(
         F.col("v").alias("a"), F.col("m").alias("b")
-    ).where(F.col("a") != F.col("b")).distinct()
+    ).where(F.col("a") != F.col("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -37,21 +37,26 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return linked.unionByName(centre).where(F.col("a") != F.col("b")).distinct()
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
-    """``(node, component)`` for every node on an edge; ``component`` is the smallest node id of its component."""
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Values that differ between two sets of distinct edges, for telling whether a round changed anything."""
+    low, high = (F.xxhash64("a", "b", F.lit(i)).cast("decimal(38,0)") for i in (0, 1))
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(low), F.sum(high)).first())
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(node, component)`` for every node on an edge; ``component`` is the smallest node id of its component.
+
+    Rounds go on until one changes nothing.
+    """
     shared_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))
     )
     e = e.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint(eager=True)
-        unchanged = nxt.exceptAll(e).limit(1).count() == 0 and e.exceptAll(nxt).limit(1).count() == 0
-        e = nxt
-        if unchanged:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    before, now = None, _fingerprint(e)
+    while now != before:
+        e = _small_star(_large_star(e)).checkpoint(eager=True)
+        before, now = now, _fingerprint(e)
     return e.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         e.select(F.col("b").alias("node"), F.col("b").alias("component"))
     ).distinct()
