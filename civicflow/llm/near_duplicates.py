@@ -32,7 +32,7 @@ from civicflow.operators.components import connected_components
 HASHES = 64
 FIRST_SPLITS = 2
 MOST_SPLITS = 12
-BUCKET = 1024
+BUCKET = 2048
 BLOCK = 512
 
 
@@ -69,9 +69,9 @@ def next_node(nodes: np.ndarray, signatures: np.ndarray) -> np.ndarray:
 
 def local_components(linked: np.ndarray) -> np.ndarray:
     """For each row of a symmetric matrix of links, the first row of its component."""
-    at = np.arange(len(linked))
+    at = np.arange(len(linked), dtype=np.int32)
     while True:
-        smallest = np.where(linked, at, len(at)).min(axis=1, initial=len(at))
+        smallest = np.where(linked, at, np.int32(len(at))).min(axis=1, initial=len(at))
         moved = np.minimum(at, smallest)
         moved = moved[moved]
         if (moved == at).all():
@@ -225,7 +225,7 @@ def _candidate_links(records: DataFrame, runs: int, least: float) -> DataFrame:
         sized = nodes.join(nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("record").alias("first")).where("n > 1"), "node")
         small, large = sized.where(F.col("n") <= BUCKET), sized.where(F.col("n") > BUCKET)
         found.append(
-            small.select("node", "record").join(signed, "record").repartition("node").sortWithinPartitions("node")
+            small.select("node", "record").join(signed, "record").repartition("node").sortWithinPartitions("node", "record")
             .mapInArrow(_compare_bucket(least), "src bigint, dst bigint")
         )
         if large.isEmpty():
@@ -278,7 +278,7 @@ def similar_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", k
             "record", "copies", (F.col("own") > other).cast("int").alias("side"), (F.col("own") == other).alias("within"),
             F.xxhash64("component", F.least("own", other), F.greatest("own", other)).alias("pair"),
         )
-        .join(sets, "record").repartition("pair").sortWithinPartitions("pair")
+        .join(sets, "record").repartition("pair").sortWithinPartitions("pair", "record")
         .mapInArrow(_verify(threshold), "record bigint, links bigint, first bigint"),
         "text-links",
     )
