@@ -151,6 +151,8 @@ def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "l
     table = sample.mapInArrow(_per_slice(features), "lang string, key bigint, ids array<int>, counts array<int>").toArrow()
     table = table.sort_by([("key", "ascending"), ("lang", "ascending")])
     languages = sorted(set(table["lang"].to_pylist()))
+    if not languages:
+        return LanguageModel([], idf, np.empty((FEATURES, 0)), 1.0)
     labels = np.array([languages.index(x) for x in table["lang"].to_pylist()], dtype=int)
     examples = []
     for ids, counts in zip(table["ids"], table["counts"]):
