@@ -85,11 +85,11 @@ def unescape_amp(c: Column | str) -> Column:
 def phrase_pattern(phrases: Sequence[str]) -> str:
     """Regex matching any phrase as a whole, on lower-cased text.
 
-    A phrase matches when no word character touches it on either side, so
+    A phrase matches when no letter, digit or underscore touches it on either side, so
     ``electric car`` matches ``Electric Car!`` but not ``electric cars``.
     """
     alternatives = "|".join(re.escape(p.lower()) for p in phrases)
-    return f"(^|[^{WORD}])({alternatives})($|[^{WORD}])"
+    return rf"(^|[^\p{{L}}\p{{Nd}}_])({alternatives})($|[^\p{{L}}\p{{Nd}}_])"
 
 
 def _contains_any(lowered: Column, phrases: Sequence[str]) -> Column:

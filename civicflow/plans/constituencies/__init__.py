@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from civicflow.functions.text import WHITE_SPACE, normalize_postcode, strip_ws, trim_ws
 from civicflow.operators.ids import assign_ids
-from civicflow.operators.relational import broadcast_if_small, unseen_rows
+from civicflow.operators.relational import unseen_rows
 from civicflow.session import run_dir, table
-from civicflow.sources.snapshots import KeyState, SnapshotTable, write_report
+from civicflow.sources.snapshots import KeyState, SnapshotTable, read_report, write_report
 
 RUN_DATE = date(2024, 2, 1)
 CONSTITUENT_OF = 16
@@ -59,9 +59,7 @@ def lookup_rows(directory: DataFrame, areas: DataFrame) -> DataFrame:
     Area codes match exactly (no trimming, case-sensitive); null codes never
     match. Repeated codes fan out. The postcode is normalised like an address.
     """
-    codes = broadcast_if_small(
-        areas.where(F.col("ons_code_7").isNotNull()).select("ons_code_7", "entity_id"), 100_000
-    )
+    codes = areas.where(F.col("ons_code_7").isNotNull()).select("ons_code_7", "entity_id")
     return (
         directory.where(F.col("pcon").isNotNull())
         .join(codes, F.col("pcon") == F.col("ons_code_7"))
@@ -281,21 +279,25 @@ def refresh_run(
     """One complete, restartable constituency run writing into ``root``.
 
     Reads the current relationship snapshot under ``root`` (``relationships``
-    before the first run), skips contacts recorded as seen, writes the new
-    table as a new snapshot version, writes a report of rows closed, opened
-    and unchanged, and only then records the processed contacts as seen.
+    before the first run), skips contacts recorded as seen, writes a report of
+    rows closed, opened and unchanged, then the new table as a new snapshot
+    version, and only then records the processed contacts as seen. A run that
+    stopped in between is completed with the report it had written.
     Returns the snapshot folder and the report.
     """
     snapshots = SnapshotTable(spark, f"{root}/relationships")
     seen = KeyState(spark, f"{root}/seen_contacts", "contact_id bigint")
     if seen.has_batch(batch_id):
         return snapshots.current_path(), {}
+    if snapshots.has_tag(batch_id):
+        # An earlier attempt stopped after it had written the table and the report.
+        seen.record(unseen_rows(eligible_addresses(addresses), seen.keys(), "contact_id").select("contact_id"), batch_id)
+        return snapshots.current_path(), read_report(spark, root, f"refresh-{batch_id}")
     current = snapshots.read()
     base = relationships if current is None else current
     eligible = unseen_rows(eligible_addresses(addresses), seen.keys(), "contact_id")
     assignments = assign_constituency(eligible, lookup)
     refreshed = apply_constituency_changes(base, assignments, run_date, type_id).checkpoint(eager=True)
-    path = snapshots.write(refreshed.select(*RELATIONSHIP_COLUMNS), tag=batch_id)
     counts = {r["change"]: r["count"] for r in refreshed.groupBy("change").count().collect()}
     report = {
         "batch_id": batch_id,
@@ -304,6 +306,7 @@ def refresh_run(
         "unchanged": counts.get("unchanged", 0),
     }
     write_report(spark, root, f"refresh-{batch_id}", report)
+    path = snapshots.write(refreshed.select(*RELATIONSHIP_COLUMNS), tag=batch_id)
     seen.record(eligible.select("contact_id"), batch_id)
     return path, report
 
@@ -442,9 +445,8 @@ def constituency_membership_counts(spark: SparkSession, tables: str) -> DataFram
 
 def postcode_status(directory: DataFrame, areas: DataFrame) -> DataFrame:
     """One row per normalised directory postcode: whether any of its rows reaches a constituency."""
-    codes = broadcast_if_small(
-        areas.where(F.col("ons_code_7").isNotNull()).select("ons_code_7").distinct()
-        .withColumn("_hit", F.lit(True)), 100_000,
+    codes = (
+        areas.where(F.col("ons_code_7").isNotNull()).select("ons_code_7").distinct().withColumn("_hit", F.lit(True))
     )
     return (
         directory.join(codes, F.col("pcon") == F.col("ons_code_7"), "left")

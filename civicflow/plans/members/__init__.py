@@ -21,6 +21,7 @@ from civicflow.operators.ids import assign_ids
 from civicflow.operators.relational import latest_by
 from civicflow.operators.series import utc_day, with_previous
 from civicflow.session import run_dir, table
+from civicflow.sources.files import write_csv
 
 DIRECTORY_COLUMNS = [
     "member_id", "name_display", "name_list", "gender", "party_id", "party_name",
@@ -147,18 +148,14 @@ def member_records(responses: DataFrame) -> DataFrame:
     return latest_response(usable_member_responses(responses)).select(*member_columns(F.col("value")))
 
 
-def split_by_status(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(active, former)`` members."""
-    return members.where(F.col("status") == "active"), members.where(F.col("status") == "former")
-
-
 def member_directory(spark: SparkSession, tables: str) -> DataFrame:
     """Flat member table; also saved as JSON documents and CSV tables split by status."""
     root = run_dir(spark, "member_directory")
     member_records(table(spark, tables, "responses")).write.parquet(f"{root}/members")
     members = spark.read.parquet(f"{root}/members")
     members.write.partitionBy("status").json(f"{root}/documents")
-    members.write.partitionBy("status").option("header", True).csv(f"{root}/tables")
+    for status in ("active", "former"):
+        write_csv(members.where(F.col("status") == status), f"{root}/tables/{status}")
     return members
 
 
@@ -291,8 +288,11 @@ def job_history(biographies: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 def member_job_history(spark: SparkSession, tables: str) -> DataFrame:
-    """Distinct job history rows of active CRM members with dense ids."""
-    return job_history(latest_biographies(table(spark, tables, "responses")), active_roster(spark, tables))
+    """Distinct job history rows of active CRM members with dense ids, as written to the job table's file."""
+    jobs = job_history(latest_biographies(table(spark, tables, "responses")), active_roster(spark, tables))
+    path = f"{run_dir(spark, 'member_job_history')}/jobs"
+    jobs.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def committee_chairs(spark: SparkSession, tables: str) -> DataFrame:

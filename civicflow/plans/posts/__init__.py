@@ -24,9 +24,9 @@ from civicflow.functions.text import (
 from civicflow.operators.relational import latest_by
 from civicflow.operators.similarity import similar_pairs
 from civicflow.operators.series import utc_day
-from civicflow.plans.warehouse import clean_handles, warehouse_handles_snapshot
-from civicflow.session import run_dir, table
-from civicflow.sources.snapshots import overwrite_table, write_report
+from civicflow.plans.warehouse import clean_handles, publish, warehouse_handles_snapshot
+from civicflow.session import run_dir, shared_dir, table
+from civicflow.sources.files import write_csv
 
 MONITOR_SINCE = datetime(2022, 1, 1, tzinfo=timezone.utc)
 SEARCH_SINCE = datetime(2023, 1, 1, tzinfo=timezone.utc)
@@ -145,11 +145,8 @@ def monitor_posts(spark: SparkSession, tables: str) -> DataFrame:
     """Post monitor: reads tracked handles from the warehouse snapshot, saves a CSV, replaces the warehouse post table."""
     handles = warehouse_handles_snapshot(spark, tables)
     result = monitor_posts_of(table(spark, tables, "posts"), handles)
-    root = run_dir(spark, "monitor_posts")
-    rows = overwrite_table(result, f"{root}/warehouse/posts")
-    published = spark.read.parquet(f"{root}/warehouse/posts")
-    published.write.option("header", True).option("escape", '"').csv(f"{root}/posts_csv")
-    write_report(spark, root, "posts", {"table": "posts", "rows": rows})
+    published = publish(spark, result, "posts")
+    write_csv(published, f"{run_dir(spark, 'monitor_posts')}/posts_csv")
     return published
 
 
@@ -205,6 +202,7 @@ def heavy_terms(posts: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     Counts are exact (combined per task before shuffling), which is within
     any error an approximate sketch would be allowed.
     """
+    shared_dir(posts.sparkSession)
     counts = term_frequencies(posts).select("term", "n").checkpoint(eager=True)
     total = counts.agg(F.sum("n")).first()[0] or 0
     ratio = Fraction(share).limit_denominator(10**9)

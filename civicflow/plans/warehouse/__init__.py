@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.functions.text import compact_handle, is_blank_handle
-from civicflow.operators.relational import broadcast_if_small
-from civicflow.session import run_dir, table
-from civicflow.sources.snapshots import overwrite_table, scan_table, write_report
+from civicflow.operators.relational import row_audit
+from civicflow.session import shared_dir, table
+from civicflow.sources.snapshots import SnapshotTable, scan_table, write_report
 
 HANDLE_SCAN_LIMIT = 10000
 
@@ -45,46 +45,88 @@ def contact_handles(contacts: DataFrame, social: DataFrame) -> DataFrame:
 def tag_info(entity_tags: DataFrame, tags: DataFrame) -> DataFrame:
     """``(tag_id, name, description)`` once per assignment of a known tag; repeats kept.
 
-    The tag table is a small dimension (checked before broadcasting), so the
-    skew of a tag holding most assignments never reaches a shuffle.
+    Spark broadcasts the tag table while it is small. Beyond that, it splits
+    the shuffled assignments of a tag that holds most of them.
     """
-    dim = broadcast_if_small(tags.select(F.col("id").alias("tag_id"), "name", "description"), 1_000_000)
+    dim = tags.select(F.col("id").alias("tag_id"), "name", "description")
     return entity_tags.select("tag_id").join(dim, "tag_id")
 
 
-def warehouse_sync(contacts: DataFrame, social: DataFrame, entity_tags: DataFrame, tags: DataFrame) -> dict[str, DataFrame]:
-    """The three warehouse snapshots, by table name."""
-    return {
-        "handles": clean_handles(social),
-        "contact_handles": contact_handles(contacts, social),
-        "tag_info": tag_info(entity_tags, tags),
+def publish(spark: SparkSession, df: DataFrame, name: str, root: str | None = None) -> DataFrame:
+    """Replace the warehouse table ``name`` whole, report its row count and return the table.
+
+    Tables keep their names under ``root``, by default the warehouse in the
+    shared folder. If the run fails, readers still find the previous version.
+    """
+    root = root or f"{shared_dir(spark)}/civicflow/warehouse"
+    published = spark.read.parquet(SnapshotTable(spark, f"{root}/{name}").write(df))
+    write_report(spark, root, name, {"table": name, "rows": published.count()})
+    return published
+
+
+def warehouse_sync(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Publish the three warehouse tables under their lasting names and report the rows of each."""
+    contacts, social = table(spark, tables, "contacts"), table(spark, tables, "social_media")
+    published = {
+        "twitter_handles": clean_handles(social),
+        "contact_info_twitter": contact_handles(contacts, social),
+        "tag_info": tag_info(table(spark, tables, "entity_tags"), table(spark, tables, "tags")),
     }
+    audits = [
+        row_audit(publish(spark, df, name, root)).select(
+            F.lit(name).alias("table_name"), *[F.coalesce(c, F.lit(0)).alias(c) for c in ("rows", "distinct_rows")]
+        )
+        for name, df in published.items()
+    ]
+    return audits[0].unionByName(audits[1]).unionByName(audits[2])
+
+
+def tag_pairs(entity_tags: DataFrame, tags: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Pairs of tags that live contacts have together, with exact counts and their lift.
+
+    A contact's tags meet inside one row, so a tag that most contacts have
+    adds no more work than the pairs it is part of.
+    """
+    live = contacts.where(F.col("is_deleted") == 0).select(F.col("id").alias("entity_id"))
+    names = tags.select(F.col("id").alias("tag_id"), "name")
+    held = (
+        entity_tags.select("entity_id", "tag_id").join(live, "entity_id", "left_semi")
+        .join(names, "tag_id", "left_semi").distinct()
+    )
+    sizes = held.groupBy("tag_id").agg(F.count(F.lit(1)).alias("n")).join(names, "tag_id")
+    together = (
+        held.groupBy("entity_id").agg(F.collect_list("tag_id").alias("tag_ids"))
+        .select("tag_ids", F.explode("tag_ids").alias("tag_a")).select("tag_a", F.explode("tag_ids").alias("tag_b"))
+        .where("tag_a < tag_b").groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("together"))
+    )
+    a, b = (sizes.select(F.col("tag_id").alias(f"tag_{s}"), F.col("name").alias(f"name_{s}"), F.col("n").alias(f"contacts_{s}")) for s in "ab")
+    total = live.agg(F.count(F.lit(1)).alias("total"))
+    lift = F.col("together") * total.scalar().cast("double") / (F.col("contacts_a") * F.col("contacts_b"))
+    return together.join(a, "tag_a").join(b, "tag_b").select(
+        "tag_a", "tag_b", "name_a", "name_b", "contacts_a", "contacts_b", "together", lift.alias("lift")
+    )
 
 
-def publish(spark: SparkSession, df: DataFrame, job: str, name: str) -> DataFrame:
-    """Replace warehouse table ``name`` whole, report its row count and return the table."""
-    root = run_dir(spark, job)
-    path = f"{root}/warehouse/{name}"
-    rows = overwrite_table(df, path)
-    write_report(spark, root, name, {"table": name, "rows": rows})
-    return spark.read.parquet(path)
+def tag_cooccurrence(spark: SparkSession, tables: str) -> DataFrame:
+    """Tags assigned together to the same contacts, to find those that overlap or belong together."""
+    return tag_pairs(*[table(spark, tables, name) for name in ("entity_tags", "tags", "contacts")])
 
 
 def warehouse_handles_snapshot(spark: SparkSession, tables: str) -> DataFrame:
     """Warehouse copy of the handle table without empty handles and with spaces removed."""
-    return publish(spark, clean_handles(table(spark, tables, "social_media")), "warehouse_handles_snapshot", "handles")
+    return publish(spark, clean_handles(table(spark, tables, "social_media")), "twitter_handles")
 
 
 def warehouse_contact_handles(spark: SparkSession, tables: str) -> DataFrame:
     """Warehouse table of contacts that have a handle."""
     df = contact_handles(table(spark, tables, "contacts"), table(spark, tables, "social_media"))
-    return publish(spark, df, "warehouse_contact_handles", "contact_handles")
+    return publish(spark, df, "contact_info_twitter")
 
 
 def warehouse_tag_info(spark: SparkSession, tables: str) -> DataFrame:
     """Warehouse table of tag assignments with the tag's name and description."""
     df = tag_info(table(spark, tables, "entity_tags"), table(spark, tables, "tags"))
-    return publish(spark, df, "warehouse_tag_info", "tag_info")
+    return publish(spark, df, "tag_info")
 
 
 def tag_sizes(tags: DataFrame, entity_tags: DataFrame, contacts: DataFrame) -> DataFrame:

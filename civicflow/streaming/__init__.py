@@ -18,6 +18,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicflow.session import table_path
+
 
 def file_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -30,8 +32,17 @@ def file_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
 
 
 def table_stream(spark: SparkSession, tables: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landed table ``name`` of a tables folder, read as a stream."""
-    return file_stream(spark, tables, f"{name}.parquet", max_files_per_trigger)
+    """The landed table ``name`` of a tables folder, read as a stream.
+
+    The table is one Parquet file or a folder of part files. A file stream
+    takes a single file only by a pattern, so the path's last letter is
+    written as one.
+    """
+    path = table_path(tables, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def run_until_caught_up(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],

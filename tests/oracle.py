@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = [
     "contacts", "addresses", "relationships", "constituency_areas", "postcode_directory",
-    "social_media", "tags", "entity_tags", "member_fields", "responses", "posts", "disk_reports",
+    "postcode_directory_next", "social_media", "tags", "entity_tags", "member_fields", "responses", "posts", "disk_reports",
 ]
 
 

@@ -133,3 +133,9 @@ def test_tokens_unescape_and_mentions(spark):
 def test_canonical_handle(spark):
     got = one_col(spark, [" @Some Member ", "@@x", " abc", None], canonical_handle)
     assert got == ["somemember", "@x", "abc", None]
+
+
+def test_only_letters_digits_and_underscores_break_a_phrase(spark):
+    texts = ["\u2764\ufe0felectric car", "électric car", "éelectric car", "electric car_", "electric car4", "(electric car)"]
+    found = one_col(spark, texts, lambda c: mentions_phrase(c, ["electric car"]))
+    assert found == [True, False, False, False, False, True]

@@ -123,3 +123,54 @@ def test_streaming_post_monitor_equals_batch(spark, sf0001):
     out = post_monitor_stream(spark, stream, handles, root).read()
     want = monitor_posts_of(table(spark, sf0001, "posts"), handles)
     assert rows(out) == rows(want)
+
+
+def test_a_stream_reads_tables_of_several_files(spark):
+    from civicflow.streaming import run_until_caught_up, table_stream
+
+    tables = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.range(100).repartition(4).write.parquet(f"{tables}/many.parquet")
+    spark.range(100, 150).coalesce(1).write.parquet(f"{tables}/more.parquet")
+    seen = []
+
+    def keep(batch, batch_id):
+        seen.append([r.id for r in batch.collect()])
+
+    for name in ("many", "more"):
+        run_until_caught_up(table_stream(spark, tables, name, 1), f"{tables}/_state-{name}", keep)
+    assert len(seen) == 5 and sorted(i for batch in seen for i in batch) == list(range(150))
+
+
+def test_a_run_stopped_before_its_state_keeps_its_report(spark, monkeypatch):
+    import pytest
+
+    from civicflow.sources.snapshots import KeyState
+
+    addresses, relationships, lookup = small_crm(spark)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    whole = refresh_run(spark, addresses, relationships, lookup, f"{root}/whole")[1]
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(KeyState, "record", stop)
+        refresh_run(spark, addresses, relationships, lookup, f"{root}/stopped")
+    path, report = refresh_run(spark, addresses, relationships, lookup, f"{root}/stopped")
+    assert report == whole and report["opened"] > 0
+    assert refresh_run(spark, addresses, relationships, lookup, f"{root}/stopped")[0] == path
+
+
+def test_warehouse_tables_are_replaced_and_survive_a_failed_run(spark):
+    import pytest
+
+    from civicflow.plans.warehouse import publish
+    from civicflow.sources.snapshots import SnapshotTable
+    from pyspark.sql import functions as F
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    publish(spark, spark.range(5), "numbers", root)
+    publish(spark, spark.range(7), "numbers", root)
+    with pytest.raises(Exception, match="made to fail"):
+        publish(spark, spark.range(9).select(F.raise_error(F.lit("made to fail")).cast("bigint").alias("id")), "numbers", root)
+    assert SnapshotTable(spark, f"{root}/numbers").read().count() == 7

@@ -63,7 +63,7 @@ def test_jdbc_extract_copies_whole_tables(spark, folder):
 def test_csv_round_trip_keeps_quotes_and_newlines(spark, folder):
     df = spark.createDataFrame(PEOPLE, SCHEMA)
     write_csv(df, f"{folder}/people")
-    back = read_csv(spark, f"{folder}/people", SCHEMA)
+    back = read_csv(spark, f"{folder}/people", SCHEMA, multi_line=True)
     # CSV cannot tell an empty string from null; every other value survives.
     want = [(i, n, None if t == "" else t, s) for i, n, t, s in PEOPLE]
     assert rows(back) == sorted(want, key=repr)
@@ -72,7 +72,7 @@ def test_csv_round_trip_keeps_quotes_and_newlines(spark, folder):
 def test_csv_table_load_infers_types_and_counts(spark, folder):
     df = spark.createDataFrame(PEOPLE, SCHEMA)
     write_csv(df, f"{folder}/people")
-    loaded, n = load_csv_table(spark, f"{folder}/people", f"{folder}/table")
+    loaded, n = load_csv_table(spark, f"{folder}/people", f"{folder}/table", multi_line=True)
     assert n == 4
     types = dict(loaded.dtypes)
     assert types["id"] in ("int", "bigint") and types["score"] == "double"
@@ -142,3 +142,9 @@ def test_incremental_run_handles_each_key_once_and_survives_a_failure(spark, fol
     got = incremental_run(spark, second, state, lambda df: sorted(tuple(r) for r in df.collect()), batch_id="1")
     assert got == [(3, "d")]
     assert incremental_run(spark, second, state, lambda df: 1 / 0, batch_id="1") is None
+
+
+def test_csv_keeps_outer_blanks(spark, folder):
+    df = spark.createDataFrame([(1, '  say "hi" ')], "id int, text string")
+    write_csv(df, f"{folder}/blanks")
+    assert rows(read_csv(spark, f"{folder}/blanks", df.schema)) == rows(df)
