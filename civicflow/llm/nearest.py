@@ -65,14 +65,15 @@ def _rank_block(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     """The ``k`` nearest entries of one block of a cell for each query that visits the cell."""
 
     def rank(queries: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        nothing = pd.DataFrame({"query": np.empty(0, dtype=int), "ids": np.empty(0, dtype=object), "score": np.empty(0)})
+        found = [nothing]
         if len(queries) and len(entries):
             vectors, ids = np.stack(entries["vector"]).astype(float), entries["entry"].to_numpy()
             for query, vector in zip(queries["query"], queries["vector"]):
                 distances = np.sqrt(((vectors - np.asarray(vector, dtype=float)) ** 2).sum(axis=1))
                 best = np.lexsort((ids, distances))[:k]
                 found.append(pd.DataFrame({"query": query, "ids": entries["ids"].iloc[best], "score": distances[best]}))
-        return pd.concat(found) if found else pd.DataFrame({"query": [], "ids": [], "score": []})
+        return pd.concat(found[1:] or found)
 
     return rank
 

@@ -151,6 +151,9 @@ def test_neighbours_with_copies_and_unusable_vectors(spark):
         assert [v for _, v in got] == np.lexsort((np.arange(400), d))[:10].tolist()
     assert {r.query_id for r in found} == {0, 100, 200, 300}
     assert nearest.nearest_neighbours(vectors.limit(0), F.lit(True)).count() == 0
+    # With a small share, some cells are visited by no query.
+    few = nearest.nearest_neighbours(vectors, F.col("vec_id") == 200, centroids=4, share=0.2).collect()
+    assert len(few) == 10 and {r.query_id for r in few} == {200}
 
 
 def test_cells_come_in_order_of_summed_distance():
