@@ -13,13 +13,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job outputs.
 
-    It is read from ``spark.checkpoint.dir``. When that is unset, a folder
-    under the session's warehouse directory (which a cluster keeps on shared
-    storage) is used instead; jobs never fall back to a machine-local
-    temporary folder, which other executors could not see.
+    It is read from ``spark.checkpoint.dir``, which a cluster has to set. On
+    a local master a folder under the session's warehouse directory is used
+    when it is unset.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_civicflow"
     spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
