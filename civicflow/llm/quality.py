@@ -135,7 +135,9 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
     column of ``docs`` that is named ``score`` is replaced.
     """
     kept = [c for c in docs.columns if c.lower() != "score"]
-    statistics = F.struct(*[c.alias(n) for n, c in text_statistics(F.col(text)).items()])
-    # As rows of a generator, the statistics are computed once, also where the caller filters by the score.
-    whole = docs.select(F.struct(*kept).alias("row"), F.inline(F.array(statistics)))
+    used = {"length", *(name for rule in model.rules for name, _, _ in rule)}
+    statistics = F.struct(*[c.alias(n) for n, c in text_statistics(F.col(text)).items() if n in used])
+    measured = docs.select(F.struct(*kept).alias("row"), statistics.alias("statistics"))
+    # The generator keeps the statistics in a projection of their own, so that a filter by the score doesn't repeat them.
+    whole = measured.select("row", F.inline(F.array("statistics")))
     return whole.select(*[F.col("row").getField(c).alias(c) for c in kept], quality_score(model).alias("score"))
