@@ -117,13 +117,16 @@ def profile_link(html: str | None, css_class: str = PROFILE_CLASS, position: int
 
 
 def extract_profile_link(html: Column, css_class: str = PROFILE_CLASS, position: int = LINK_POSITION) -> Column:
-    """Column form of :func:`profile_link`, evaluated in Arrow batches."""
+    """Column form of :func:`profile_link`, evaluated in Arrow batches.
+
+    It is declared nondeterministic so that Spark never copies the call, and each page is parsed once.
+    """
 
     @F.pandas_udf("string")
     def _links(pages: pd.Series) -> pd.Series:
         return pages.map(lambda h: profile_link(h, css_class, position))
 
-    return _links(html)
+    return _links.asNondeterministic()(html)
 
 
 def handle_from_url(link: Column, prefix: str = "https://twitter") -> Column:

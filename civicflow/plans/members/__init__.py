@@ -40,12 +40,14 @@ def parse_responses(responses: DataFrame, endpoint: str, value_type: T.DataType)
     """Successful responses of ``endpoint`` whose body parses, with the payload as ``value``.
 
     Failed statuses, empty bodies, truncated JSON and payloads of the wrong
-    shape all drop out here.
+    shape all drop out here. The payload passes through a generator, so that
+    each body is parsed once however often later steps use it.
     """
-    parsed = responses.where((F.col("endpoint") == endpoint) & (F.col("status") == 200)).withColumn(
-        "value", F.from_json("body", schemas.envelope(value_type))["value"]
+    payload = F.from_json("body", schemas.envelope(value_type))["value"]
+    parsed = responses.where((F.col("endpoint") == endpoint) & (F.col("status") == 200)).select(
+        *[c for c in responses.columns if c != "body"], F.explode(F.array(payload)).alias("value")
     )
-    return parsed.where(F.col("value").isNotNull()).drop("body")
+    return parsed.where(F.col("value").isNotNull())
 
 
 def latest_response(parsed: DataFrame, key: str = "member_id") -> DataFrame:

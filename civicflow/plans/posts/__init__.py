@@ -158,17 +158,20 @@ def posts_by_tracked_authors(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def term_counts(texts: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
-    """``(term, n, posts)`` over rows ``(post_id, text)``: occurrences and posts using each term.
+    """``(term, n, posts)`` over rows ``(post_id, text)``, one per post: occurrences and posts using each term.
 
-    Tokens are counted per (term, post) first, so a very common term is
-    combined inside each task before the shuffle by term.
+    Every text gives its words once with repeats and once without, and both
+    are counted in one aggregation by term. Each task combines its words
+    first, so the shuffle holds one row per term and task.
     """
-    words = texts.select("post_id", F.explode(tokens(F.col("text"))).alias("term"))
-    per_post = words.where(is_content_token(F.col("term"), stop_words)).groupBy("term", "post_id").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    return per_post.groupBy("term").agg(
-        F.sum("_n").cast("bigint").alias("n"), F.count(F.lit(1)).cast("bigint").alias("posts")
+    listed = texts.select(tokens(F.col("text")).alias("words"))
+    both = listed.select(F.inline(F.array(
+        F.struct(F.col("words"), F.lit(1).alias("_n"), F.lit(0).alias("_posts")),
+        F.struct(F.array_distinct("words").alias("words"), F.lit(0).alias("_n"), F.lit(1).alias("_posts")),
+    )))
+    terms = both.select(F.explode("words").alias("term"), "_n", "_posts")
+    return terms.where(is_content_token(F.col("term"), stop_words)).groupBy("term").agg(
+        F.sum("_n").cast("bigint").alias("n"), F.sum("_posts").cast("bigint").alias("posts")
     )
 
 
@@ -315,8 +318,11 @@ def constituency_post_activity(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def duplicate_audit(posts: DataFrame) -> DataFrame:
-    """Per author as stored: landed rows, distinct rows and distinct posts."""
-    per_row = posts.groupBy(*posts.columns).agg(F.count(F.lit(1)).alias("_n"))
+    """Per author as stored: landed rows, distinct rows and distinct posts.
+
+    Rows of an author that are equal in ``(post_id, fetched_at)`` are copies, so the texts needn't be compared.
+    """
+    per_row = posts.groupBy("user_name", "post_id", "fetched_at").agg(F.count(F.lit(1)).alias("_n"))
     return per_row.groupBy("user_name").agg(
         F.sum("_n").cast("bigint").alias("rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),

@@ -139,3 +139,12 @@ def test_only_letters_digits_and_underscores_break_a_phrase(spark):
     texts = ["\u2764\ufe0felectric car", "électric car", "éelectric car", "electric car_", "electric car4", "(electric car)"]
     found = one_col(spark, texts, lambda c: mentions_phrase(c, ["electric car"]))
     assert found == [True, False, False, False, False, True]
+
+
+def test_terms_are_counted_by_occurrence_and_by_post(spark):
+    from civicflow.plans.posts import term_counts
+
+    posts = spark.createDataFrame(
+        [(1, "Bus bus the tram"), (2, "bus"), (3, "the"), (4, ""), (5, None)], "post_id bigint, text string"
+    )
+    assert {tuple(r) for r in term_counts(posts).collect()} == {("bus", 3, 2), ("tram", 1, 1)}

@@ -54,3 +54,19 @@ def test_dimension_tables_are_broadcast(spark, sf0001, capsys):
 
     df = tag_info(table(spark, sf0001, "entity_tags"), table(spark, sf0001, "tags"))
     assert "BroadcastHashJoin" in plan_of(df, capsys)
+
+
+def test_each_body_is_parsed_once(spark, sf0001, capsys):
+    from civicflow.plans.handles import profile_handles
+    from civicflow.plans.members import member_records
+    from civicflow.session import table
+
+    assert plan_of(member_records(table(spark, sf0001, "responses")), capsys).count("from_json(") == 1
+    pages = plan_of(profile_handles(spark, sf0001), capsys)
+    assert sum(line.startswith("(") and "ArrowEvalPython" in line for line in pages.splitlines()) == 1
+
+
+def test_counting_repeated_posts_reads_no_text(spark, sf0001, capsys):
+    from civicflow.plans.posts import post_duplicate_audit
+
+    assert "text" not in plan_of(post_duplicate_audit(spark, sf0001), capsys).split("ReadSchema:")[1].splitlines()[0]
