@@ -17,6 +17,7 @@ from civicflow.llm.batches import shingle_hashes, word_hashes
 from civicflow.llm.decontamination import benchmark_leaks
 from civicflow.llm.language_id import predict_language, train_language_model
 from civicflow.llm.quality import score_quality, train_quality_model
+from civicflow.llm.sampling import bounded_sample
 from civicflow.llm.sharding import layout, shard_documents, with_new_shard
 from civicflow.llm.toxicity import score_toxicity, train_toxicity_model
 from civicflow.llm.url_filter import judge_urls
@@ -97,6 +98,15 @@ def test_language_and_its_odd_cases(spark):
     assert {r.lang_pred for r in predict_language(docs, empty).collect()} == {"und"}
 
 
+def test_samples_hold_the_smallest_hashes_of_each_group(spark):
+    rows = spark.range(40_000).select("id", F.when(F.col("id") % 100 == 0, "rare").when(F.col("id") % 7 > 0, "common").alias("label"))
+    hashed = rows.dropna().select("label", "id", F.xxhash64("id").alias("hash")).toPandas().sort_values("hash")
+    expected = {(r.label, r.id) for r in hashed.groupby("label").head(1500).itertuples()}
+    found = [tuple(r) for r in bounded_sample(rows, "label", "id", 1500).select("label", "id").collect()]
+    assert len(found) == len(expected) and set(found) == expected
+    assert bounded_sample(rows.limit(0), "label", "id", 5).count() == 0
+
+
 def test_quality_rules_find_made_up_junk(spark):
     rows = [(i, prose(i, 60) if i % 3 else "%% && " * 40 + prose(i, 9), int(i % 3 > 0), 9.0) for i in range(240)]
     docs = spark.createDataFrame(rows, f"{DOCS}, quality int, score double")
