@@ -8,7 +8,8 @@ cause, and it is never let below zero. That share follows from the class
 prior, which is how common toxic texts are.
 
 The features are words and beginnings of words, which also match inflected
-forms. Only those found much more often in toxic examples are kept.
+forms. Only those found much more often in toxic examples than in clean
+texts are kept.
 """
 
 from __future__ import annotations
@@ -50,16 +51,25 @@ def _distinct_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             )
 
 
-def pick_features(toxic: list[np.ndarray], unlabelled: list[np.ndarray], most: int = 4000, least_texts: int = 8,
-                  ratio: float = 8.0) -> np.ndarray:
-    """Features that at least ``least_texts`` toxic texts share and that are ``ratio`` times as common there as elsewhere."""
+def pick_features(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, most: int = 4000, least_texts: int = 8,
+                  ratio: float = 20.0) -> np.ndarray:
+    """Features that enough toxic texts share and that are ``ratio`` times as common there as in clean texts.
+
+    How often clean texts have a feature is its count in unlabelled texts, less
+    what the toxic ones among these account for and one standard deviation of
+    that. Enough are ``least_texts``, or a fifth of the toxic texts if that is
+    less, but never under three.
+    """
     features, counts = np.unique(np.concatenate([*toxic, np.empty(0, np.int64)]), return_counts=True)
-    features, counts = features[counts >= least_texts], counts[counts >= least_texts]
+    enough = counts >= min(least_texts, max(3, len(toxic) / 5))
+    features, counts = features[enough], counts[enough]
     others, in_others = np.unique(np.concatenate([*unlabelled, np.empty(0, np.int64)]), return_counts=True)
     at = np.minimum(np.searchsorted(others, features), max(len(others) - 1, 0))
     elsewhere = np.where(others[at] == features, in_others[at], 0) if len(others) else np.zeros(len(features))
-    times = (counts / max(len(toxic), 1)) / ((elsewhere + 1) / max(len(unlabelled), 1))
-    kept = np.flatnonzero(times > ratio)
+    rates = counts / max(len(toxic), 1)
+    from_toxic = prior * rates * len(unlabelled)
+    in_clean = np.maximum(elsewhere - from_toxic - np.sqrt(from_toxic), 0)
+    kept = np.flatnonzero(rates * (1 - prior) * len(unlabelled) > ratio * (in_clean + 1))
     return np.sort(features[kept[np.argsort(-counts[kept], kind="stable")[:most]]])
 
 
@@ -108,7 +118,7 @@ def train_toxicity_model(toxic: DataFrame, unlabelled: DataFrame, prior: float,
     order = sorted(range(len(sets)), key=lambda i: (groups[i], len(sets[i]), sets[i][:1].tolist()))
     positive = [sets[i] for i in order if groups[i]]
     others = [sets[i] for i in order if not groups[i]]
-    features = pick_features(positive, others)
+    features = pick_features(positive, others, prior)
     if not positive or not others or not len(features):
         return ToxicityModel(features[:0], np.empty(0), -10.0)
     return ToxicityModel(features, *fit_positive_unlabelled(_matrix(positive, features), _matrix(others, features), prior))

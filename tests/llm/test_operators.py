@@ -131,6 +131,17 @@ def test_toxicity_from_positive_and_unlabelled_texts(spark):
     assert max(r.score for r in score_toxicity(tests, nothing).collect()) < 0.5
 
 
+@pytest.mark.parametrize("percent", [5, 15, 30])
+def test_toxic_texts_are_found_however_common_they_are(spark, percent):
+    # The insults are made-up words.
+    toxic = [(i, prose(i, 60) + " " + prose(i, 4, "grubble snark")) for i in range(100)]
+    mixed = [(i, prose(i, 60) + (" " + prose(i, 4, "grubble snark") if i % 100 < percent else "")) for i in range(1000, 1400)]
+    tests = spark.createDataFrame([*toxic[80:], *[(i, prose(i, 60)) for i in range(2000, 2050)]], DOCS)
+    for examples in (toxic[:80], toxic[:7]):
+        model = train_toxicity_model(*[spark.createDataFrame(rows, DOCS) for rows in (examples, mixed)], prior=percent / 100)
+        assert all((r.score >= 0.5) == (r.doc_id < 100) for r in score_toxicity(tests, model).collect())
+
+
 def test_chunked_encoding_equals_encoding_whole(spark):
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     whole = bpe._encoding(ranks, bpe.SPLIT_PATTERN)
