@@ -3,8 +3,8 @@
 Each half of the vectors is quantised on its own. A pair of centroids, one
 for each half, names a cell, so few centroids make many cells. A query goes
 through the cells by the sum of its distances to their two centroids, taken
-from a heap, until the cells hold a set share of all vectors. Their vectors
-are then ranked by the true distance. Equal vectors are indexed once.
+from a heap, until the cells hold a set share of all vectors, and enough to
+fill its ranks. Their vectors are then ranked by the true distance. Equal vectors are indexed once.
 """
 
 from __future__ import annotations
@@ -86,7 +86,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, vec_id
     rows the smaller id comes first. Rows without an id, and vectors that
     are null, zero, of another length than most or with null or non-finite
     components take no part. ``share`` is the part of all vectors that a query is compared with: the
-    closer to 1, the higher the recall. The centroids are fitted on at most
+    closer to 1, the higher the recall. A query gets fewer than ``k`` rows only if there are no more. The centroids are fitted on at most
     ``sample`` vectors. Of rows that repeat a vector, only those with the
     smallest ids can be among the ``k``, so no more are kept.
     """
@@ -118,7 +118,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, vec_id
     sizes = np.zeros(len(books[0]) * len(books[1]), dtype=int)
     for r in index.groupBy("cell").count().collect():
         sizes[r["cell"]] = r["count"]
-    enough = share * sizes.sum()
+    enough = max(share * sizes.sum(), k + 1)
 
     @F.pandas_udf("array<int>")
     def visited(v: pd.Series) -> pd.Series:

@@ -177,6 +177,14 @@ def test_neighbours_with_copies_and_unusable_vectors(spark):
     assert len(few) == 10 and {r.query_id for r in few} == {200}
 
 
+@pytest.mark.parametrize("n", [5, 12])
+def test_small_tables_fill_all_ranks(spark, n):
+    x = np.random.default_rng(n).normal(size=(n, 8))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    found = nearest.nearest_neighbours(vectors, F.lit(True)).collect()
+    assert Counter(r.query_id for r in found) == dict.fromkeys(range(n), min(n - 1, 10))
+
+
 def test_cells_come_in_order_of_summed_distance():
     first, second = np.array([3.0, 1.0]), np.array([0.5, 4.0, 1.0])
     assert nearest.cells_by_distance(first, second, np.ones(6, dtype=int), 99) == [3, 5, 0, 2, 4, 1]
