@@ -62,7 +62,7 @@ def cells_by_distance(first: np.ndarray, second: np.ndarray, sizes: np.ndarray,
 
 
 def _rank_block(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    """The ``k`` nearest entries of one block of a cell for each query that visits the cell."""
+    """The ``k`` nearest entries of one block of a cell for each query of one block of those that visit the cell."""
 
     def rank(queries: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
         nothing = pd.DataFrame({"query": np.empty(0, dtype=int), "ids": np.empty(0, dtype=object), "score": np.empty(0)})
@@ -130,15 +130,20 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, vec_id
     asking = stored(
         rows.where("asks").select("id", "vector").join(distinct.select("vector", "entry"), "vector").select("id", "entry"), "vector-queries"
     )
+    # Both sides are split, so that a group stays small however many queries visit a cell.
+    parts = asking.select("entry").distinct().count() // BLOCK + 1
     queries = (
         distinct.join(asking.select("entry").distinct(), "entry").select(F.col("entry").alias("query"), "vector")
         .select("*", F.explode(visited("vector")).alias("cell"))
         .select("*", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
+        .withColumn("part", F.pmod(F.xxhash64("query"), F.lit(parts)).cast("int"))
+    )
+    entries = index.withColumn("block", F.pmod(F.xxhash64("entry"), blocks).cast("int")).select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")
     )
-    entries = index.withColumn("block", F.pmod(F.xxhash64("entry"), blocks).cast("int"))
     id_type = rows.schema["id"].dataType.simpleString()
     near = (
-        queries.groupBy("cell", "block").cogroup(entries.groupBy("cell", "block"))
+        queries.groupBy("cell", "block", "part").cogroup(entries.groupBy("cell", "block", "part"))
         .applyInPandas(_rank_block(k + 1), f"query {id_type}, ids array<{id_type}>, score double")
         .select("query", "score", F.explode("ids").alias("id"))
     )

@@ -185,6 +185,30 @@ def test_small_tables_fill_all_ranks(spark, n):
     assert Counter(r.query_id for r in found) == dict.fromkeys(range(n), min(n - 1, 10))
 
 
+def test_no_group_gathers_all_queries_of_a_cell(spark, monkeypatch):
+    x = np.random.default_rng(4).normal(size=(300, 4))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    rank_block = nearest._rank_block
+
+    def bounded(k):
+        rank = rank_block(k)
+
+        def run(queries, entries):
+            assert len(queries) < 100 and len(entries) < 100
+            return rank(queries, entries)
+
+        return run
+
+    monkeypatch.setattr(nearest, "BLOCK", 50)
+    monkeypatch.setattr(nearest, "_rank_block", bounded)
+    found = nearest.nearest_neighbours(vectors, F.lit(True), k=3, centroids=1).collect()
+    distances = ((x[:, None] - x) ** 2).sum(axis=2)
+    np.fill_diagonal(distances, np.inf)
+    assert {(r.query_id, r["rank"], r.vec_id) for r in found} == {
+        (q, n + 1, v) for q in range(300) for n, v in enumerate(np.argsort(distances[q])[:3])
+    }
+
+
 def test_cells_come_in_order_of_summed_distance():
     first, second = np.array([3.0, 1.0]), np.array([0.5, 4.0, 1.0])
     assert nearest.cells_by_distance(first, second, np.ones(6, dtype=int), 99) == [3, 5, 0, 2, 4, 1]
