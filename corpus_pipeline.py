@@ -26,8 +26,14 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents in which no language can be told, such as those without any letter."""
-    predicted = predict_language(docs, train_language_model(docs))
+    """Drop documents in which no language can be told, such as those without any letter.
+
+    If no document names its language, all that have a letter stay.
+    """
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    predicted = predict_language(docs, model)
     return predicted.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 

@@ -1,0 +1,11 @@
+"""Stages of the corpus pipeline on rows with missing or repeated values. All texts are made up for the tests."""
+
+import corpus_pipeline
+
+DOCS = "doc_id bigint, text string, lang string"
+
+
+def test_texts_stay_when_no_language_is_named(spark):
+    docs = spark.createDataFrame([(1, "ash birch cedar", None), (2, "12 !", None), (3, None, None), (4, "é", None)], DOCS)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 4}
