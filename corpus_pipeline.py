@@ -37,20 +37,27 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
     return predicted.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, which only rows of the same id and text share. It sorts by id, rows without one last."""
+    no_id = F.col("doc_id").isNull().alias("no_id")
+    return docs.withColumn("_row", F.struct(no_id, "doc_id", F.sha2("text", 256).alias("digest")))
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one document of each class of similar texts: the one with the smallest id.
 
-    Of rows that repeat an id, one stays. Rows without an id all stay.
+    Ids may be missing or repeat: rows are told apart by their texts too.
     """
-    others = similar_texts(docs).where("doc_id != class_id").select("doc_id")
-    kept = docs.join(others, "doc_id", "left_anti").select(*docs.columns)
-    return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id IS NULL"))
+    keyed = with_row_key(docs)
+    others = similar_texts(keyed, "_row").where("_row != class_id").select("_row")
+    return keyed.join(others, "_row", "left_anti").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark."""
-    leaks = benchmark_leaks(docs, table(spark, tables, "benchmark")).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_row_key(docs)
+    leaks = benchmark_leaks(keyed, table(spark, tables, "benchmark"), "_row").select("_row")
+    return keyed.join(leaks, "_row", "left_anti").select(*docs.columns)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline on rows with missing or repeated values. All texts are made up for the tests."""
 
+from collections import Counter
+
 import corpus_pipeline
 
 DOCS = "doc_id bigint, text string, lang string"
@@ -9,3 +11,19 @@ def test_texts_stay_when_no_language_is_named(spark):
     docs = spark.createDataFrame([(1, "ash birch cedar", None), (2, "12 !", None), (3, None, None), (4, "é", None)], DOCS)
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 4}
+
+
+def words(start, n=40):
+    return " ".join(f"w{i}" for i in range(start, start + n))
+
+
+def test_rows_with_repeated_or_missing_ids_are_judged_by_their_texts(spark, tmp_path):
+    a, b, c, leak = words(0), words(100), words(200), words(300)
+    rows = [(1, a), (5, a), (5, b), (5, b), (7, c), (7, leak), (None, a), (None, c), (None, words(400)), (None, words(400)), (None, leak + " x")]
+    docs = spark.createDataFrame([(*r, "en") for r in rows], DOCS)
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(1, a), (5, b), (7, c), (7, leak), (None, words(400))])
+    spark.createDataFrame([(1, leak)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert Counter((r.doc_id, r.text) for r in clean.collect()) == Counter(r for r in rows if leak not in r[1])
