@@ -13,6 +13,7 @@ into eight parts with a sketch each, and parts that fail are cut again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -32,36 +33,48 @@ def paragraph_hashes(text: Column) -> Column:
     return F.array_distinct(F.transform(F.array_remove(lines, ""), lambda line: F.xxhash64(line)))
 
 
-def _bits(key: Column, first: Column, n: int) -> Column:
-    return F.call_function("shiftright", key, first).bitwiseAND((1 << n) - 1).cast("int")
+def _in_cell(key: Column, cell: Column) -> Column:
+    return key.bitwiseAND(cell["mask"]) == cell["bits"]
 
 
-def _in_cell(key: Column, cell: Column) -> Column:
-    """Whether ``key`` belongs to ``cell``. Each row of cells reads other bits of the key."""
-    return _bits(key, F.shiftright(cell, ROW_BITS) * ROW_BITS, ROW_BITS) == cell.bitwiseAND((1 << ROW_BITS) - 1)
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _check(key: Column) -> Column:
     return F.xxhash64(key).bitwiseAND(0xFFFFFFFF)
 
 
-def _cell(n: Column, keys: Column, checks: Column) -> Column:
-    return F.struct(n.alias("n"), keys.alias("keys"), checks.alias("checks"))
+def _cell(place: Column, n: Column, keys: Column, checks: Column) -> Column:
+    return F.struct(place["mask"].alias("mask"), place["bits"].alias("bits"), n.alias("n"), keys.alias("keys"), checks.alias("checks"))
 
 
 def _minus(a: Column, b: Column) -> Column:
-    return _cell(a["n"] - b["n"], a["keys"].bitwiseXOR(b["keys"]), a["checks"].bitwiseXOR(b["checks"]))
+    return _cell(a, a["n"] - b["n"], a["keys"].bitwiseXOR(b["keys"]), a["checks"].bitwiseXOR(b["checks"]))
+
+
+def _places(first: int, n: int) -> Column:
+    """The values of the ``n`` bits of a hash from bit ``first``, each with the mask that selects these bits."""
+    unit = F.lit(1 << first).cast("bigint")
+    values = F.sequence(F.lit(0), F.lit((1 << n) - 1))
+    return F.transform(values, lambda v: F.struct((unit * ((1 << n) - 1)).alias("mask"), (unit * v).alias("bits")))
 
 
 def sketch(hashes: Column) -> Column:
-    """Cells of the distinct ``hashes``: how many each holds, and the exclusive-or of the hashes and of their checks."""
-    zero = _cell(F.lit(0), F.lit(0).cast("bigint"), F.lit(0).cast("bigint"))
+    """Cells of the distinct ``hashes``: how many each holds, and the exclusive-or of the hashes and of their checks.
+
+    Each row of cells goes by other bits of the hashes.
+    """
+    zero = F.lit(0).cast("bigint")
 
     def add(cell: Column, key: Column) -> Column:
-        return _cell(cell["n"] + 1, cell["keys"].bitwiseXOR(key), cell["checks"].bitwiseXOR(_check(key)))
+        return _cell(cell, cell["n"] + 1, cell["keys"].bitwiseXOR(key), cell["checks"].bitwiseXOR(_check(key)))
 
-    cells = F.sequence(F.lit(0), F.lit((ROWS << ROW_BITS) - 1))
-    return F.transform(cells, lambda c: F.aggregate(F.filter(hashes, lambda key: _in_cell(key, c)), zero, add))
+    places = F.concat(*[_places(row * ROW_BITS, ROW_BITS) for row in range(ROWS)])
+    return _let(hashes, lambda keys: F.transform(places, lambda place: F.aggregate(
+        F.filter(keys, lambda key: _in_cell(key, place)), _cell(place, F.lit(0), zero, zero), add
+    )))
 
 
 def fingerprint(hashes: Column) -> Column:
@@ -79,17 +92,15 @@ def peel(difference: Column) -> Column:
     start = F.struct(difference.alias("cells"), none.alias("removed"), none.alias("added"))
 
     def once(state: Column, _: Column) -> Column:
-        single = F.array_distinct(F.filter(
-            state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["checks"] == _check(c["keys"]))
-        ))
-        cells = F.transform(state["cells"], lambda c, i: F.aggregate(
-            F.filter(single, lambda s: _in_cell(s["keys"], i)), c, _minus
-        ))
-        return F.struct(
-            F.when(F.size(single) == 0, state["cells"]).otherwise(cells).alias("cells"),
-            F.concat(state["removed"], F.filter(single, lambda s: s["n"] == 1)["keys"]).alias("removed"),
-            F.concat(state["added"], F.filter(single, lambda s: s["n"] == -1)["keys"]).alias("added"),
-        )
+        pure = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["checks"] == _check(c["keys"])))
+        single = F.array_distinct(F.transform(pure, lambda c: F.struct(*[c[f].alias(f) for f in ("n", "keys", "checks")])))
+        return _let(single, lambda found: F.when(F.size(found) == 0, state).otherwise(F.struct(
+            F.transform(state["cells"], lambda c: F.aggregate(
+                F.filter(found, lambda s: _in_cell(s["keys"], c)), c, _minus
+            )).alias("cells"),
+            F.concat(state["removed"], F.filter(found, lambda s: s["n"] == 1)["keys"]).alias("removed"),
+            F.concat(state["added"], F.filter(found, lambda s: s["n"] == -1)["keys"]).alias("added"),
+        )))
 
     def finish(state: Column) -> Column:
         left = F.exists(state["cells"], lambda c: (c["n"] != 0) | (c["keys"] != 0) | (c["checks"] != 0))
@@ -118,11 +129,8 @@ def changed_paragraphs(versions: DataFrame, key: str, before: str = "before", af
         failed = tried.where("removed IS NULL")
         if failed.isEmpty():
             break
-        first = F.lit(ROWS * ROW_BITS + depth * PART_BITS)
-        parts = failed.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit((1 << PART_BITS) - 1))))
-        rows = parts.select("of", *[
-            F.filter(c, lambda key: _bits(key, first, PART_BITS) == F.col("part")).alias(c) for c in ("a", "b")
-        ])
+        parts = failed.withColumn("part", F.explode(_places(ROWS * ROW_BITS + depth * PART_BITS, PART_BITS)))
+        rows = parts.select("of", *[F.filter(c, lambda key: _in_cell(key, F.col("part"))).alias(c) for c in ("a", "b")])
         depth += 1
     whole = reduce(DataFrame.unionByName, found).groupBy("of").agg(
         *[F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("removed", "added")]
