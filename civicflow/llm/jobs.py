@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.llm.bpe import decode, encode_texts, read_ranks
+from civicflow.llm.collocations import collocations
 from civicflow.llm.decontamination import benchmark_leaks
 from civicflow.llm.language_id import predict_language, train_language_model
 from civicflow.llm.licenses import TEMPLATES, license_notices
@@ -138,3 +139,8 @@ def embedding_neighbours(spark: SparkSession, tables: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with the class of texts that it is similar to, and its number of similar documents."""
     return similar_texts(table(spark, tables, "documents"))
+
+
+def document_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together, over all documents."""
+    return collocations(table(spark, tables, "documents"))
