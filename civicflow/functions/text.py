@@ -22,7 +22,7 @@ WHITE_SPACE = (
 WORD = r"\p{L}\p{M}\p{Nd}\p{Pc}"
 
 TOKEN_PATTERN = f"[{WORD}][{WORD}']*"
-MENTION_PATTERN = r"(?<![A-Za-z0-9_])@([A-Za-z0-9_]+)"
+MENTION_PATTERN = r"(?<![\p{L}\p{Nd}_])@([A-Za-z0-9_]+)"
 
 # Stop words dropped from post word counts: a common English list plus link
 # and entity fragments (https, t, co, amp).
@@ -92,6 +92,14 @@ def phrase_pattern(phrases: Sequence[str]) -> str:
     return rf"(^|[^\p{{L}}\p{{Nd}}_])({alternatives})($|[^\p{{L}}\p{{Nd}}_])"
 
 
+def phrases_cut_out(text: Column, phrases: Sequence[str], mark: str) -> Column:
+    """Lower-cased ``text`` with each whole phrase replaced by ``mark``, along with any word that it is part of."""
+    alternatives = "|".join(re.escape(p.lower()) for p in sorted(phrases, key=len, reverse=True))
+    word = f"[{WORD}']*"
+    whole = rf"{word}(?<![\p{{L}}\p{{Nd}}_])({alternatives})(?![\p{{L}}\p{{Nd}}_]){word}"
+    return F.regexp_replace(F.replace(F.lower(text), F.lit(mark), F.lit(" ")), whole, f" {mark} ")
+
+
 def _contains_any(lowered: Column, phrases: Sequence[str]) -> Column:
     test = None
     for p in phrases:

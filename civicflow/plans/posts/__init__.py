@@ -145,7 +145,7 @@ def monitor_posts(spark: SparkSession, tables: str) -> DataFrame:
     """Post monitor: reads tracked handles from the warehouse snapshot, saves a CSV, replaces the warehouse post table."""
     handles = warehouse_handles_snapshot(spark, tables)
     result = monitor_posts_of(table(spark, tables, "posts"), handles)
-    published = publish(spark, result, "posts")
+    published = publish(spark, result, "posts", source=tables.rstrip("/"))
     write_csv(published, f"{run_dir(spark, 'monitor_posts')}/posts_csv")
     return published
 

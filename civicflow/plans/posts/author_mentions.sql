@@ -5,7 +5,7 @@ WITH tracked AS (
 ), lp AS (SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY fetched_at DESC) = 1),
 m AS (
   SELECT lower(user_name) AS author, post_id,
-         unnest(list_distinct(list_transform(regexp_extract_all(text, '(^|[^A-Za-z0-9_])@([A-Za-z0-9_]+)', 2), lambda x: lower(x)))) AS mentioned
+         unnest(list_distinct(list_transform(regexp_extract_all(text, '(^|[^\p{L}\p{Nd}_])@([A-Za-z0-9_]+)', 2), lambda x: lower(x)))) AS mentioned
   FROM lp
 )
 SELECT author, mentioned, CAST(count(DISTINCT post_id) AS BIGINT) AS posts FROM m

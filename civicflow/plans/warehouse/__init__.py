@@ -52,14 +52,24 @@ def tag_info(entity_tags: DataFrame, tags: DataFrame) -> DataFrame:
     return entity_tags.select("tag_id").join(dim, "tag_id")
 
 
-def publish(spark: SparkSession, df: DataFrame, name: str, root: str | None = None) -> DataFrame:
+def warehouse_table(spark: SparkSession, name: str, root: str | None = None) -> SnapshotTable:
+    """The lasting warehouse table ``name`` under ``root``, by default the warehouse in the shared folder."""
+    return SnapshotTable(spark, f"{root or _warehouse(spark)}/{name}")
+
+
+def _warehouse(spark: SparkSession) -> str:
+    return f"{shared_dir(spark)}/civicflow/warehouse"
+
+
+def publish(spark: SparkSession, df: DataFrame, name: str, root: str | None = None, source: str | None = None) -> DataFrame:
     """Replace the warehouse table ``name`` whole, report its row count and return the table.
 
-    Tables keep their names under ``root``, by default the warehouse in the
-    shared folder. If the run fails, readers still find the previous version.
+    ``source`` names the input that the rows come from, so that readers can
+    ask for the newest version made from it. If the run fails, readers still
+    find the previous version.
     """
-    root = root or f"{shared_dir(spark)}/civicflow/warehouse"
-    published = spark.read.parquet(SnapshotTable(spark, f"{root}/{name}").write(df))
+    root = root or _warehouse(spark)
+    published = spark.read.parquet(warehouse_table(spark, name, root).write(df, tag=source))
     write_report(spark, root, name, {"table": name, "rows": published.count()})
     return published
 

@@ -51,15 +51,18 @@ class SnapshotTable:
         m = self._manifest()
         return m is not None and m.where(F.col("tag") == tag).limit(1).count() > 0
 
-    def current_path(self) -> str | None:
+    def current_path(self, tag: str | None = None) -> str | None:
+        """Folder of the newest version, or with ``tag`` of the newest one written under it."""
         m = self._manifest()
         if m is None:
             return None
+        if tag is not None:
+            m = m.where(F.col("tag") == tag)
         row = m.orderBy(F.col("version").desc()).select("path").first()
         return None if row is None else row["path"]
 
-    def read(self) -> DataFrame | None:
-        path = self.current_path()
+    def read(self, tag: str | None = None) -> DataFrame | None:
+        path = self.current_path(tag)
         return None if path is None else self.spark.read.parquet(path)
 
     def write(self, df: DataFrame, tag: str | None = None) -> str:

@@ -127,7 +127,7 @@ def test_tokens_unescape_and_mentions(spark):
     assert one_col(spark, ["a &amp;amp; b"], unescape_amp) == ["a &amp; b"]
     toks = one_col(spark, ["The café's EV https://t.co/x — don't stop"], content_tokens)
     assert toks == [["café's", "ev", "x", "don't", "stop"]]
-    assert one_col(spark, ["hi @Alice and e@mail @bob_1!"], mentions) == [["alice", "bob_1"]]
+    assert one_col(spark, ["hi @Alice and e@mail é@name @bob_1!"], mentions) == [["alice", "bob_1"]]
 
 
 def test_canonical_handle(spark):
