@@ -266,8 +266,10 @@ def similar_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", k
     compared = records.join(groups, "record").join(blocks, "component").select(
         "record", "component", "blocks", "copies", F.col("example.doc").alias("doc"), F.col("example.text_key").alias("text_key")
     )
+    # Stored, so that Spark sees how few keys there are when it joins them with the texts.
+    examples = stored(compared.select("record", "text_key", F.col("doc").alias("example")), "text-examples")
     sets = (
-        named.join(compared.select("record", "text_key", F.col("doc").alias("example")), "text_key")
+        named.join(examples, "text_key")
         .where(F.col("doc").eqNullSafe(F.col("example"))).select("record", "text").dropDuplicates(["record"])
         .mapInArrow(_shingles(k), "record bigint, shingles array<bigint>")
     )

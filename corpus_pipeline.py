@@ -19,10 +19,20 @@ from civicflow.llm.storage import stored
 from civicflow.session import table
 
 
+def texts_and_rest(docs: DataFrame) -> DataFrame:
+    """``docs`` as ``text`` and ``rest``, which holds all other columns, so that no added column can clash with them."""
+    return docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("rest"))
+
+
+def as_before(packed: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of ``packed`` with the columns of ``docs``."""
+    return packed.select(*[F.col("text") if c == "text" else F.col("rest").getField(c).alias(c) for c in docs.columns])
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents of low quality. The model learns from the labelled documents among ``docs``."""
     model = jobs.quality_model(docs, table(spark, tables, "labels"))
-    return score_quality(docs, model).where(F.col("score") >= jobs.QUALITY_LIMIT).select(*docs.columns)
+    return as_before(score_quality(texts_and_rest(docs), model).where(F.col("score") >= jobs.QUALITY_LIMIT), docs)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -33,31 +43,39 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
     model = train_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    predicted = predict_language(docs, model)
-    return predicted.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    return as_before(predict_language(texts_and_rest(docs), model).where(F.col("lang_pred") != UNKNOWN), docs)
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_row``, which only rows of the same id and text share. It sorts by id, rows without one last."""
-    no_id = F.col("doc_id").isNull().alias("no_id")
-    return docs.withColumn("_row", F.struct(no_id, "doc_id", F.sha2("text", 256).alias("digest")))
+    """``texts_and_rest`` with ``row``, which only rows of the same id and text share. It sorts by id, rows without one last."""
+    no_id, doc_id = F.col("rest.doc_id").isNull().alias("no_id"), F.col("rest.doc_id").alias("doc_id")
+    hashes = F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2")
+    return texts_and_rest(docs).withColumn("row", F.struct(no_id, doc_id, *hashes))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one document of each class of similar texts: the one with the smallest id.
 
-    Ids may be missing or repeat: rows are told apart by their texts too.
+    Ids may be missing or repeat: rows are told apart by their texts too. What
+    happens to a row is decided on keys alone. Texts are joined with the few
+    keys that don't simply stay, and only rows that share a key are grouped.
     """
     keyed = with_row_key(docs)
-    others = similar_texts(keyed, "_row").where("_row != class_id").select("_row")
-    return keyed.join(others, "_row", "left_anti").dropDuplicates(["_row"]).select(*docs.columns)
+    similar = (F.col("row") != F.col("class_id")).alias("similar")
+    decided = similar_texts(keyed, "row").groupBy("row", similar).agg(F.count(F.lit(1)).alias("n"))
+    changed = stored(decided.where("similar OR n > 1").select("row", "similar"), "similar-rows")
+    kept = keyed.join(changed.select("row"), "row", "left_anti")
+    repeated = changed.where("NOT similar").select("row")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(keyed.join(repeated, "row", "left_semi").dropDuplicates(["row"]))
+    return as_before(kept, docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark."""
     keyed = with_row_key(docs)
-    leaks = benchmark_leaks(keyed, table(spark, tables, "benchmark"), "_row").select("_row")
-    return keyed.join(leaks, "_row", "left_anti").select(*docs.columns)
+    leaks = stored(benchmark_leaks(keyed, table(spark, tables, "benchmark"), "row").select("row").distinct(), "leaking-rows")
+    return as_before(keyed.join(leaks, "row", "left_anti"), docs)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
