@@ -173,24 +173,26 @@ def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     """
     languages, idf, weights, temperature = model
     kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
-    rows = docs.select(*kept, F.when(F.col(text).rlike(r"\p{L}"), F.col(text)).alias("_text"))
-
-    def predict(part: pa.RecordBatch, grams: tuple) -> pa.RecordBatch:
-        at, ids, counts = grams
-        values = tf_idf(at, ids, counts, idf, part.num_rows)
-        scores = np.stack([np.bincount(at, values * weights[ids, c], minlength=part.num_rows) for c in range(len(languages))], axis=1)
-        p = softmax(scores / temperature)
-        best = p.argmax(axis=1)
-        known = part.column(part.num_columns - 1).is_valid().to_numpy(zero_copy_only=False)
-        return pa.RecordBatch.from_arrays([
-            *part.columns[:-1],
-            pa.array([languages[b] if k else UNKNOWN for b, k in zip(best, known)], pa.string()),
-            pa.array(np.where(known, p[np.arange(len(p)), best], 0.0)),
-        ], names=[*part.schema.names[:-1], "lang_pred", "score"])
-
     if not languages:
         return docs.select(*kept, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    return rows.mapInArrow(_per_slice(predict), added_schema(docs.select(*kept), "lang_pred string, score double"))
+
+    def predict(texts: pa.Array) -> pa.Array:
+        names, chances = [], []
+        for start, stop in slices(texts, max_rows=64):
+            part = texts.slice(start, stop - start)
+            at, ids, counts = ngram_counts(part)
+            values = tf_idf(at, ids, counts, idf, len(part))
+            scores = np.stack([np.bincount(at, values * weights[ids, c], minlength=len(part)) for c in range(len(languages))], axis=1)
+            p = softmax(scores / temperature)
+            known = part.is_valid().to_numpy(zero_copy_only=False)
+            names += [languages[b] if k else UNKNOWN for b, k in zip(p.argmax(axis=1), known)]
+            chances.append(np.where(known, p.max(axis=1), 0.0))
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate([*chances, []]))], names=["lang_pred", "score"])
+
+    # Only texts go to Python. Nondeterministic, so that a filter by the result doesn't compute it again.
+    predicted = F.arrow_udf(predict, "struct<lang_pred:string,score:double>").asNondeterministic()
+    found = docs.select(F.struct(*kept).alias("row"), predicted(F.when(F.col(text).rlike(r"\p{L}"), F.col(text))).alias("found"))
+    return found.select(*[F.col("row").getField(c).alias(c) for c in kept], "found.lang_pred", "found.score")
 
 
 def added_schema(docs: DataFrame, fields: str) -> StructType:
