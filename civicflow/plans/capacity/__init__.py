@@ -102,10 +102,10 @@ def capacity_daily_peak(spark: SparkSession, tables: str) -> DataFrame:
 def silent(reports: DataFrame, hours: int = SILENCE_HOURS) -> DataFrame:
     """Hosts whose last report is more than ``hours`` before the fleet's latest report."""
     per_host = reports.groupBy("host").agg(F.max("reported_at").alias("last_reported_at"))
-    fleet_last = per_host.agg(F.max("last_reported_at")).first()[0]
+    fleet_last = per_host.agg(F.unix_micros(F.max("last_reported_at"))).first()[0]
     if fleet_last is None:
         return per_host.select("host", "last_reported_at", F.lit(None).cast("bigint").alias("hours_silent")).limit(0)
-    gap = F.unix_micros(F.lit(fleet_last).cast("timestamp")) - F.unix_micros("last_reported_at")
+    gap = F.lit(fleet_last) - F.unix_micros("last_reported_at")
     return per_host.where(gap > F.lit(hours * 3_600_000_000)).select(
         "host", "last_reported_at", F.floor(gap / F.lit(3_600_000_000)).cast("bigint").alias("hours_silent")
     )
