@@ -25,10 +25,17 @@ class Shard(NamedTuple):
     weight: float = 1.0
 
 
-def layout(shards: int, racks_per_region: int = 2, shards_per_rack: int = 4) -> list[Shard]:
-    """Equal shards 0 to ``shards`` - 1, filling racks and regions in turn."""
-    racks = [i // shards_per_rack for i in range(shards)]
-    return [Shard(i, f"region{r // racks_per_region}", f"rack{r}") for i, r in enumerate(racks)]
+def layout(shards: int, first_built: int = 40, racks_per_region: int = 2, shards_per_rack: int = 4) -> list[Shard]:
+    """Equal shards 0 to ``shards`` - 1.
+
+    The ``first_built`` shards fill racks and regions in turn. Each later one
+    is added as ``with_new_shard`` adds it, so growing by a shard takes rows only into it.
+    """
+    racks = [i // shards_per_rack for i in range(min(shards, first_built))]
+    out = [Shard(i, f"region{r // racks_per_region}", f"rack{r}") for i, r in enumerate(racks)]
+    while len(out) < shards:
+        out = with_new_shard(out)
+    return out
 
 
 def with_new_shard(shards: Sequence[Shard], weight: float = 1.0) -> list[Shard]:
