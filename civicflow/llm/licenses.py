@@ -9,6 +9,7 @@ merged. What then spans enough of a template is verified against its words.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -48,30 +49,35 @@ def license_notices(spark: SparkSession, docs: DataFrame, templates: list[Templa
     ``similarity``. An exact template counts at every place where its words
     stand one after the other. Others may differ a little: by at most
     ``slack`` words between neighbouring diagonals, and by the edit
-    similarity of the whole span. Null and empty texts have no words and no notices.
+    similarity of the whole span. Templates of fewer than ``k`` words vote with
+    all their words at once, and those without words find nothing. Null and empty texts have no words and no notices.
     Repeated rows and null ids are kept. Other columns are ignored.
     """
     listed = [(i, t.text.split(), t) for i, t in enumerate(templates)]
-    rows = ", ".join(f"({i}, array({', '.join(map(repr, w))}), {t.exact})" for i, w, t in listed)
-    grams = (
-        spark.sql(f"SELECT * FROM VALUES {rows} AS t(template, w, exact)")
-        .select("template", "exact", (F.size("w") - k + 1).alias("grams"), F.posexplode(shingles("w", k)).alias("at", "gram"))
-    )
+    given = spark.createDataFrame([(i, w, t.exact) for i, w, t in listed], "template int, w array<string>, exact boolean")
+    sizes = sorted({min(k, len(w)) for _, w, _ in listed if w}) or [k]
+
+    def runs(rows: DataFrame, size: int, *kept: str) -> DataFrame:
+        return rows.select(*kept, F.lit(size).alias("size"), F.posexplode(shingles("w", size)).alias("at", "gram"))
+
+    grams = reduce(DataFrame.unionByName, [
+        runs(given.where(F.least(F.size("w"), F.lit(k)) == size).withColumn("grams", F.size("w") - size + 1), size,
+             "template", "exact", "grams")
+        for size in sizes
+    ])
     texts = docs.select(F.col(doc_id), F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
-    votes = (
-        texts.select("text_key", words(F.col("text"), ascii_lower).alias("w"))
-        .select("text_key", F.posexplode(shingles("w", k)).alias("position", "gram"))
-        .join(F.broadcast(grams), "gram").drop("gram").distinct()
-    )
+    split = texts.select("text_key", words(F.col("text"), ascii_lower).alias("w"))
+    in_texts = reduce(DataFrame.unionByName, [runs(split, size, "text_key") for size in sizes])
+    votes = in_texts.withColumnRenamed("at", "position").join(F.broadcast(grams), ["size", "gram"]).drop("gram").distinct()
     by_diagonal = votes.groupBy("text_key", "template", "exact", "grams", (F.col("position") - F.col("at")).alias("diagonal")).agg(
-        F.count(F.lit(1)).alias("votes"), F.min("position").alias("first"), F.max("position").alias("last")
+        F.count(F.lit(1)).alias("votes"), F.min("position").alias("first"), F.max(F.col("position") + F.col("size")).alias("end")
     )
     order = Window.partitionBy("text_key", "template").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(order) > slack)
     spans = (
         by_diagonal.withColumn("span", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(order))
         .groupBy("text_key", "template", "exact", "grams", "span")
-        .agg(F.sum("votes").alias("votes"), F.min("first").alias("start"), (F.max("last") + k).alias("end"))
+        .agg(F.sum("votes").alias("votes"), F.min("first").alias("start"), F.max("end").alias("end"))
         .where(F.when(F.col("exact"), F.col("votes") == F.col("grams")).otherwise(F.col("votes") * 2 >= F.col("grams")))
         .groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct("start", "end", "template"))).alias("spans"))
     )
