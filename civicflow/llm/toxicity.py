@@ -14,7 +14,7 @@ texts are kept.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from civicflow.llm.batches import slices, word_hashes
 from civicflow.llm.language_id import added_schema
+from civicflow.llm.storage import stored
 
 PREFIXES = (3, 4, 5, 6)
 
@@ -47,36 +48,52 @@ def _distinct_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         for i in range(batch.num_rows):
             found = np.unique(text_features(batch.column(1).slice(i, 1))[1])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(i, 1), pa.array([found.view(np.int64)], pa.list_(pa.int64()))], names=["group", "features"]
+                [batch.column(0).slice(i, 1), pa.array([found.view(np.int64)], pa.list_(pa.int64()))], names=["toxic", "features"]
             )
 
 
-def pick_features(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, most: int = 4000, least_texts: int = 8,
+def pick_features(texts: DataFrame, toxic: int, unlabelled: int, prior: float, most: int = 4000, least_texts: int = 8,
                   ratio: float = 20.0) -> np.ndarray:
     """Features that enough toxic texts share and that are ``ratio`` times as common there as in clean texts.
 
+    ``texts`` has the ``features`` of each text and whether it is ``toxic``; the
+    next two arguments say how many there are of each kind. Spark counts the
+    features, and only those picked reach the caller.
+
     How often clean texts have a feature is its count in unlabelled texts, less
     what the toxic ones among these account for and one standard deviation of
     that. Enough are ``least_texts``, or a fifth of the toxic texts if that is
     less, but never under three.
     """
-    features, counts = np.unique(np.concatenate([*toxic, np.empty(0, np.int64)]), return_counts=True)
-    enough = counts >= min(least_texts, max(3, len(toxic) / 5))
-    features, counts = features[enough], counts[enough]
-    others, in_others = np.unique(np.concatenate([*unlabelled, np.empty(0, np.int64)]), return_counts=True)
-    at = np.minimum(np.searchsorted(others, features), max(len(others) - 1, 0))
-    elsewhere = np.where(others[at] == features, in_others[at], 0) if len(others) else np.zeros(len(features))
-    rates = counts / max(len(toxic), 1)
-    from_toxic = prior * rates * len(unlabelled)
-    in_clean = np.maximum(elsewhere - from_toxic - np.sqrt(from_toxic), 0)
-    kept = np.flatnonzero(rates * (1 - prior) * len(unlabelled) > ratio * (in_clean + 1))
-    return np.sort(features[kept[np.argsort(-counts[kept], kind="stable")[:most]]])
-
-
-def _matrix(texts: list[np.ndarray], features: np.ndarray) -> np.ndarray:
-    out = np.zeros((len(texts), len(features)), dtype=np.float32)
-    for i, t in enumerate(texts):
-        out[i, np.searchsorted(features, np.intersect1d(t, features, assume_unique=True))] = 1
+    rate = F.col("in_toxic") / F.lit(float(max(toxic, 1)))
+    from_toxic = rate * F.lit(prior * unlabelled)
+    in_clean = F.greatest(F.col("elsewhere") - from_toxic - F.sqrt(from_toxic), F.lit(0.0))
+    picked = (
+        texts.select("toxic", F.explode("features").alias("feature")).groupBy("feature")
+        .agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("elsewhere"))
+        .where(F.col("in_toxic") >= min(least_texts, max(3, toxic / 5)))
+        .where(rate * F.lit((1 - prior) * unlabelled) > ratio * (in_clean + 1))
+        .orderBy(F.desc("in_toxic"), "feature").limit(most)
+    )
+    return np.sort(np.array([r.feature for r in picked.select("feature").collect()], dtype=np.int64))
+
+
+def _places_of(features: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For each text, where its features stand among the sorted ``features``."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.flatnonzero(np.isin(features, row.values.to_numpy())) for row in batch.column(1)]
+            places = pa.array([x.astype(np.int32) for x in found], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), places], names=["toxic", "places"])
+
+    return find
+
+
+def _matrix(texts: list[np.ndarray], features: int) -> np.ndarray:
+    out = np.zeros((len(texts), features), dtype=np.float32)
+    for i, places in enumerate(texts):
+        out[i, places] = 1
     return out
 
 
@@ -109,19 +126,19 @@ def train_toxicity_model(toxic: DataFrame, unlabelled: DataFrame, prior: float,
     texts are left out and copies count once. Without toxic examples the
     model finds nothing toxic.
     """
-    both = toxic.select(F.lit(1).alias("group"), F.col(text).alias("text")).unionByName(
-        unlabelled.select(F.lit(0).alias("group"), F.col(text).alias("text"))
+    both = toxic.select(F.lit(1).alias("toxic"), F.col(text).alias("text")).unionByName(
+        unlabelled.select(F.lit(0).alias("toxic"), F.col(text).alias("text"))
     )
-    rows = both.dropna().distinct().mapInArrow(_distinct_features, "group int, features array<bigint>").toArrow()
-    groups = rows["group"].to_pylist()
-    sets = [x.values.to_numpy() for x in rows["features"]]
-    order = sorted(range(len(sets)), key=lambda i: (groups[i], len(sets[i]), sets[i][:1].tolist()))
-    positive = [sets[i] for i in order if groups[i]]
-    others = [sets[i] for i in order if not groups[i]]
-    features = pick_features(positive, others, prior)
-    if not positive or not others or not len(features):
+    texts = stored(both.dropna().distinct().mapInArrow(_distinct_features, "toxic int, features array<bigint>"), "text-features")
+    counts = {r.toxic: r["count"] for r in texts.groupBy("toxic").count().collect()}
+    features = pick_features(texts, counts.get(1, 0), counts.get(0, 0), prior)
+    if len(counts) < 2 or not len(features):
         return ToxicityModel(features[:0], np.empty(0), -10.0)
-    return ToxicityModel(features, *fit_positive_unlabelled(_matrix(positive, features), _matrix(others, features), prior))
+    rows = texts.mapInArrow(_places_of(features), "toxic int, places array<int>").toArrow()
+    known = sorted(zip(rows["toxic"].to_pylist(), rows["places"].to_pylist()))
+    positive, others = ([places for toxic, places in known if toxic == kind] for kind in (1, 0))
+    fitted = fit_positive_unlabelled(_matrix(positive, len(features)), _matrix(others, len(features)), prior)
+    return ToxicityModel(features, *fitted)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
