@@ -16,8 +16,8 @@ import base64
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, Window
@@ -170,13 +170,34 @@ def encode_texts(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", text: st
     return short.unionByName(long.select("doc", "row").join(joined, "row").select("doc", "ids")).withColumnRenamed("doc", doc_id)
 
 
+def _token_bytes(ranks: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all tokens one after the other, and where each id's bytes start, with the end of the last."""
+    by_id = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, ranks.splitlines()) if token}
+    tokens = [by_id.get(i, b"") for i in range(max(by_id, default=-1) + 1)]
+    return np.frombuffer(b"".join(tokens), dtype=np.uint8), np.cumsum([0, *map(len, tokens)])
+
+
+def joined_bytes(rows: pa.ListArray, data: np.ndarray, starts: np.ndarray, block: int = 1 << 16) -> pa.Array:
+    """For each list of token ids, its tokens' bytes; ``block`` ids are looked up at a time. Null lists stay null."""
+    ids = rows.flatten().to_numpy(zero_copy_only=False)
+    ends = np.concatenate(([0], np.cumsum(starts[ids + 1] - starts[ids])))
+    out = np.empty(ends[-1], dtype=np.uint8)
+    for first in range(0, len(ids), block):
+        part, at = ids[first : first + block], ends[first : first + block + 1]
+        out[at[0] : at[-1]] = data[np.arange(at[0], at[-1]) + np.repeat(starts[part] - at[:-1], np.diff(at))]
+    sizes = pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False)
+    offsets = ends[np.concatenate(([0], np.cumsum(sizes)))].astype(np.int32)
+    found = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(out)])
+    return pc.if_else(rows.is_valid(), found, None)
+
+
 def decode(ids: Column, ranks: bytes) -> Column:
     """The bytes that a column of token ids stands for: each token's raw bytes, one after the other."""
 
-    @F.pandas_udf("binary")
-    def join(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        to_bytes = _encoding(ranks, SPLIT_PATTERN).decode_bytes
-        for tokens in batches:
-            yield tokens.map(to_bytes, na_action="ignore")
+    @F.arrow_udf("binary")
+    def join(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        data, starts = _token_bytes(ranks)
+        for rows in batches:
+            yield joined_bytes(rows, data, starts)
 
     return join(ids)

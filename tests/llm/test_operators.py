@@ -83,6 +83,10 @@ def test_license_phrases_and_altered_notices(spark):
     assert [(n.label, n.exact) for n in rows[2].notices] == [("gpl-3", False)] and rows[2].notices[0].similarity < 1
     assert not rows[3].notices and rows[3].n_words == 0 and not rows[4].notices and not rows[5].notices
     assert rows[None].notices[0].label == "cc-by-nc"
+    short = [licenses.Template("mit", "mit terms", exact=True), licenses.Template("none", ""), licenses.TEMPLATES[2]]
+    terms = spark.createDataFrame([(1, "released with MIT terms, or CC-BY-NC"), (2, "mit and terms")], DOCS)
+    found = {r.doc_id: [(n.label, n.start, n.length) for n in r.notices] for r in licenses.license_notices(spark, terms, short).collect()}
+    assert found == {1: [("mit", 2, 2), ("cc-by-nc", 5, 3)], 2: []}
 
 
 def test_language_and_its_odd_cases(spark):
@@ -156,6 +160,14 @@ def test_chunked_encoding_equals_encoding_whole(spark):
     assert bpe.encode_texts(docs.limit(0), ranks).count() == 0
 
 
+def test_decoding_in_blocks_keeps_nulls_and_empty_rows():
+    data, starts = np.frombuffer(b"abbccc", dtype=np.uint8), np.array([0, 1, 3, 3, 6])  # token 2 has no bytes
+    rows = pa.array([[9], [0, 1, 3], None, [], [2], [3, 0, 0]], pa.list_(pa.int32()))[1:]
+    for block in (1, 2, 100):
+        assert bpe.joined_bytes(rows, data, starts, block).to_pylist() == [b"abbccc", None, b"", b"", b"cccaa"]
+    assert len(bpe.joined_bytes(rows[:0], data, starts)) == 0
+
+
 def test_neighbours_with_copies_and_unusable_vectors(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(400, 8)).astype(np.float32)
@@ -225,6 +237,7 @@ def test_a_new_shard_takes_rows_only_into_itself(spark):
     assert {r["size"] for r in rows if r.doc_id is None} == {16}
     assert len({r.shard for r in rows if r.doc_id == 7}) == 1
     assert shard_documents(docs.limit(0), shards).count() == 0
+    assert [with_new_shard(layout(n)) for n in (40, 41, 55)] == [layout(n) for n in (41, 42, 56)]
 
 
 @pytest.mark.parametrize("block", [near_duplicates.BLOCK, 7])
