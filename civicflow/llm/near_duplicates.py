@@ -11,7 +11,9 @@ probability.
 
 Records linked in any run form groups. Inside each group all pairs are then
 compared on their whole sets of shingles, block by block, so the links are
-exact and no pair is ever written out.
+exact and no pair is ever written out. A group of many blocks has to copy its
+sets for each of them, so these are sent as differences from the set of one
+record of the group, which are small where texts are similar.
 """
 
 from __future__ import annotations
@@ -182,15 +184,19 @@ def _verify(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pair in whole_groups(batches, "pair"):
             records, copies = pair["record"].to_numpy(), pair["copies"].to_numpy()
-            sets = [x.values.to_numpy() for x in pair["shingles"]]
+            differences = [x.values.to_numpy() for x in pair["differences"]]
             left, right = (np.flatnonzero(pair["side"].to_numpy() == s) for s in (0, 1))
             if pair["within"][0].as_py():
                 right = left
-            sizes = np.array([len(s) for s in sets], dtype=np.float32)
-            linked = np.zeros((len(sets), len(sets)), dtype=bool)
+            sizes = pair["size"].to_numpy().astype(np.float32)
+            from_centre = np.array([len(x) for x in differences], dtype=np.float32)
+            linked = np.zeros((len(records), len(records)), dtype=bool)
             if len(left) and len(right):
-                shared = shared_counts([sets[i] for i in left], [sets[i] for i in right])
-                linked[np.ix_(left, right)] = shared >= threshold * (sizes[left][:, None] + sizes[right] - shared) - 1e-3
+                # Two sets differ where exactly one of them differs from the centre.
+                in_both = shared_counts([differences[i] for i in left], [differences[i] for i in right])
+                apart = from_centre[left][:, None] + from_centre[right] - 2 * in_both
+                total = sizes[left][:, None] + sizes[right]
+                linked[np.ix_(left, right)] = total - apart >= threshold * (total + apart) - 2e-3
             linked |= linked.T
             np.fill_diagonal(linked, False)
             yield pa.RecordBatch.from_arrays([
@@ -206,7 +212,9 @@ def _shingles(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
             for start, stop in slices(batch["text"]):
                 part = batch.slice(start, stop - start)
                 sets = [s.view(np.int64) for s in sets_of_shingles(part["text"], k)]
-                yield pa.RecordBatch.from_arrays([part["record"], pa.array(sets, pa.list_(pa.int64()))], names=["record", "shingles"])
+                yield pa.RecordBatch.from_arrays(
+                    [part["record"], part["component"], pa.array(sets, pa.list_(pa.int64()))], names=["record", "component", "shingles"]
+                )
 
     return run
 
@@ -267,12 +275,22 @@ def similar_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", k
         "record", "component", "blocks", "copies", F.col("example.doc").alias("doc"), F.col("example.text_key").alias("text_key")
     )
     # Stored, so that Spark sees how few keys there are when it joins them with the texts.
-    examples = stored(compared.select("record", "text_key", F.col("doc").alias("example")), "text-examples")
-    sets = (
-        named.join(examples, "text_key")
-        .where(F.col("doc").eqNullSafe(F.col("example"))).select("record", "text").dropDuplicates(["record"])
-        .mapInArrow(_shingles(k), "record bigint, shingles array<bigint>")
-    )
+    examples = stored(compared.select("record", "component", "blocks", "text_key", F.col("doc").alias("example")), "text-examples")
+
+    def sets_of(some: DataFrame) -> DataFrame:
+        return (
+            named.join(some, "text_key").where(F.col("doc").eqNullSafe(F.col("example"))).select("record", "component", "text")
+            .mapInArrow(_shingles(k), "record bigint, component bigint, shingles array<bigint>")
+        )
+
+    # A component is named by one of its records, which is the centre of a group of several blocks.
+    of_centres = sets_of(examples.where("blocks > 1 AND record = component")).dropDuplicates(["component"])
+    centres = stored(of_centres.select("component", F.col("shingles").alias("centre")), "text-centres")
+    sets = sets_of(examples).join(centres, "component", "left").select(
+        "record", F.size("shingles").alias("size"),
+        F.when(F.col("centre").isNull(), F.col("shingles"))
+        .otherwise(F.concat(F.array_except("shingles", "centre"), F.array_except("centre", "shingles"))).alias("differences"),
+    ).dropDuplicates(["record"])
     own, other = F.pmod(F.xxhash64("record"), F.col("blocks")).cast("int"), F.col("other")
     exact = stored(
         compared.withColumn("own", own).select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
