@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from civicflow.operators import components
 from civicflow.operators.components import connected_components, star_edges
 from civicflow.operators.ids import assign_ids
 from civicflow.operators.relational import latest_by, replace_where, row_audit, union_all
@@ -59,6 +60,13 @@ def test_connected_components_match_union_find(spark):
     assert got == want
 
 
+def test_connected_components_split_the_edges_of_busy_nodes(spark, monkeypatch):
+    monkeypatch.setattr(components, "BUSY", 10)
+    edges = [(7, i) for i in range(100, 160)] + [(i, i + 1000) for i in range(100, 130)] + [(1, 2), (2, 3), (150, 5)]
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "src bigint, dst bigint")).collect()}
+    assert got == _union_find(edges)
+
+
 def test_star_edges_link_a_hot_key_with_one_edge_per_member(spark):
     rows = [(i, "hot") for i in range(1, 101)] + [(200, "cold"), (201, "cold"), (300, "alone")]
     df = spark.createDataFrame(rows, "node bigint, key string")
