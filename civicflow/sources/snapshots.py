@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 _MANIFEST_SCHEMA = "version string, path string, tag string, written_at timestamp"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except AnalysisException as exc:
@@ -39,7 +39,7 @@ class SnapshotTable:
         self.manifest_path = f"{self.root}/_manifest"
 
     def _manifest(self) -> DataFrame | None:
-        return _read_or_none(self.spark, self.manifest_path)
+        return read_or_none(self.spark, self.manifest_path)
 
     def versions(self) -> list[dict]:
         m = self._manifest()
@@ -91,7 +91,7 @@ class KeyState:
         self.key_cols = [f.strip().split()[0] for f in key_schema.split(",")]
 
     def _raw(self) -> DataFrame | None:
-        return _read_or_none(self.spark, self.root)
+        return read_or_none(self.spark, self.root)
 
     def keys(self) -> DataFrame | None:
         raw = self._raw()

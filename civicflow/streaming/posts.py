@@ -18,6 +18,7 @@ from civicflow.operators.relational import latest_by
 from civicflow.operators.series import utc_day
 from civicflow.plans.posts import MONITOR_COLUMNS, author_key, monitor_posts_of, posts_by_handles, tracked_authors
 from civicflow.session import run_dir, table
+from civicflow.sources.buckets import BucketedTable
 from civicflow.sources.snapshots import SnapshotTable
 from civicflow.streaming import BatchIncrements, run_until_caught_up, table_stream
 
@@ -87,15 +88,15 @@ def streaming_keyword_counts(spark: SparkSession, tables: str, root: str | None
     return current.select("phrase", "day", "posts")
 
 
-def post_monitor_stream(spark: SparkSession, posts: DataFrame, handles: DataFrame, root: str) -> SnapshotTable:
+def post_monitor_stream(spark: SparkSession, posts: DataFrame, handles: DataFrame, root: str) -> BucketedTable:
     """Keep the monitored-post table current while posts stream in.
 
     Only posts of tracked authors are kept in the history. After each batch
     the newest-301 selection is recomputed for the authors the batch touched
-    and the output table is replaced with the result.
+    and takes the place of their rows in the output table.
     """
     history = BatchIncrements(spark, f"{root}/history")
-    output = SnapshotTable(spark, f"{root}/monitored")
+    output = BucketedTable(spark, f"{root}/monitored", "userName")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if output.has_tag(str(batch_id)):
@@ -105,13 +106,9 @@ def post_monitor_stream(spark: SparkSession, posts: DataFrame, handles: DataFram
         touched = tracked.select(author_key(F.col("user_name")).alias("_author")).distinct()
         rows = history.read().drop("batch_id")
         rows = rows.join(touched, author_key(F.col("user_name")) == F.col("_author"), "left_semi")
-        fresh = monitor_posts_of(rows, handles)
-        old = output.read()
-        if old is None:
-            current = fresh
-        else:
-            current = old.join(touched, author_key(F.col("userName")) == F.col("_author"), "left_anti").unionByName(fresh)
-        output.write(current.select(*MONITOR_COLUMNS), tag=str(batch_id))
+        # An author's name may be spelled in upper and lower case, and the history has every spelling.
+        names = rows.select(F.col("user_name").alias("userName"))
+        output.replace(monitor_posts_of(rows, handles).select(*MONITOR_COLUMNS), names, tag=str(batch_id))
 
     run_until_caught_up(posts, f"{root}/_checkpoint", handle)
     return output
