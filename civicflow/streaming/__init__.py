@@ -80,10 +80,12 @@ class BatchIncrements:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def write(self, df: DataFrame, batch_id: int) -> DataFrame:
-        """Write the increment of ``batch_id`` and return it as read back from storage."""
+    def write(self, df: DataFrame, batch_id: int, *split_by: str) -> DataFrame:
+        """Write the increment of ``batch_id``, in a folder for each value of ``split_by``, and return it as read back."""
         path = f"{self.root}/batch_id={batch_id}"
-        df.write.mode("overwrite").parquet(path)
+        if split_by:
+            df = df.hint("rebalance", *split_by)
+        df.write.mode("overwrite").partitionBy(*split_by).parquet(path)
         return self.spark.read.parquet(path)
 
     def read(self, before: int | None = None) -> DataFrame | None:
