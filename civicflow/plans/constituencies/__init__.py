@@ -504,7 +504,11 @@ def address_postcode_quarantine(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def relationship_problems(relationships: DataFrame, contacts: DataFrame, type_id: int = CONSTITUENT_OF) -> DataFrame:
-    """One row per (relationship id, problem) for constituent rows that break the history's invariants."""
+    """One row per (relationship id, problem) for constituent rows that break the history's invariants.
+
+    Contacts are joined by sorting. Their ids take so little room in files that
+    Spark would send all of them to every task, where they need far more memory.
+    """
     rel = relationships.where(F.col("relationship_type_id") == type_id)
     active = F.col("is_active") == 1
     active_per_contact = rel.where(active).groupBy("contact_id_a").agg(F.count(F.lit(1)).alias("_n_active"))
@@ -513,9 +517,9 @@ def relationship_problems(relationships: DataFrame, contacts: DataFrame, type_id
         F.col("id").alias("contact_id_b"), F.lit(True).alias("_b_known"), F.col("is_deleted").alias("_b_deleted")
     )
     joined = (
-        rel.join(active_per_contact, "contact_id_a", "left")
-        .join(known_a, "contact_id_a", "left")
-        .join(known_b, "contact_id_b", "left")
+        rel.join(active_per_contact.hint("merge"), "contact_id_a", "left")
+        .join(known_a.hint("merge"), "contact_id_a", "left")
+        .join(known_b.hint("merge"), "contact_id_b", "left")
     )
     problems = F.array_compact(F.array(
         F.when(active & F.col("end_date").isNotNull(), F.lit("active_with_end")),

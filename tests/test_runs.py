@@ -9,7 +9,7 @@ import tempfile
 
 from civicflow.plans.constituencies import (
     RELATIONSHIP_COLUMNS, apply_constituency_changes, assign_constituency, constituency_changes,
-    eligible_addresses, lookup_rows, refresh_run,
+    eligible_addresses, lookup_rows, refresh_run, relationship_problems,
 )
 from civicflow.plans.handles import upsert_counts, upsert_handles
 from civicflow.plans.posts import monitor_posts_of
@@ -174,3 +174,16 @@ def test_warehouse_tables_are_replaced_and_survive_a_failed_run(spark):
     with pytest.raises(Exception, match="made to fail"):
         publish(spark, spark.range(9).select(F.raise_error(F.lit("made to fail")).cast("bigint").alias("id")), "numbers", root)
     assert SnapshotTable(spark, f"{root}/numbers").read().count() == 7
+
+
+def test_relationship_problems_send_no_whole_table_to_every_task(spark):
+    relationships = spark.createDataFrame(
+        [(1, 10, 20, 16, dt.date(2020, 1, 1), None, 1), (2, 10, 99, 16, dt.date(2020, 1, 1), None, 1)],
+        "id bigint, contact_id_a bigint, contact_id_b bigint, relationship_type_id int, start_date date, end_date date, is_active int",
+    )
+    contacts = spark.createDataFrame([(10, 0), (20, 1)], "id bigint, is_deleted int")
+    found = relationship_problems(relationships, contacts)
+    assert sorted((r.id, r.problem) for r in found.collect()) == [
+        (1, "deleted_constituency"), (1, "duplicate_active"), (2, "duplicate_active"), (2, "unknown_contact"),
+    ]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
