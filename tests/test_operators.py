@@ -11,7 +11,7 @@ from civicflow.operators import components
 from civicflow.operators.components import connected_components, star_edges
 from civicflow.operators.ids import assign_ids
 from civicflow.operators.relational import latest_by, replace_where, row_audit, union_all
-from civicflow.operators.similarity import similar_pairs
+from civicflow.operators.similarity import banding, similar_pairs
 
 
 def test_assign_ids_global_is_dense_and_ordered(spark):
@@ -125,3 +125,11 @@ def test_replace_where_union_and_audit(spark):
     dup = spark.createDataFrame([(1, None), (1, None), (2, "x")], "k int, v string")
     audit = row_audit(dup).collect()[0]
     assert (audit.rows, audit.distinct_rows) == (3, 2)
+
+
+def test_bands_keep_close_pairs_and_few_chance_candidates_as_tables_grow():
+    unrelated = 0.14  # chance that one row of a band agrees for unrelated posts
+    for sets in (0, 1, 10**4, 10**6, 10**7):
+        bands, rows = banding(sets, 0.8)
+        assert (1 - 0.8**rows) ** bands <= 0.002
+        assert sets * bands * unrelated**rows < 20
