@@ -3,7 +3,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from civicflow.operators.phrase_search import phrase_mentions, plain
+from civicflow.operators.phrase_search import phrase_candidates, phrase_mentions, plain
 
 
 def mentioned(spark, texts, phrases):
@@ -26,3 +26,9 @@ def test_borders_case_white_space_and_odd_phrases(spark):
     texts = ["Ann \n Lee!", "Joann Lee", "ann lee_", "say a\\E.b (now)", None, "", "ééann lee", "wow!!!"]
     got = mentioned(spark, texts, ["ANN  lee", "a\\E.b", "a\\E.", "(now", "!!!", "", None, "Lee", "lee"])
     assert got == [(0, "ann lee"), (0, "lee"), (1, "lee"), (3, "(now"), (3, "a\\e.b"), (6, "lee")]
+
+
+def test_texts_with_one_word_of_a_name_are_not_compared_with_it(spark):
+    texts = spark.createDataFrame([(1, "lee met ann"), (2, "so ann lee left"), (3, "ann"), (4, "lee")], "id int, text string")
+    phrases = spark.createDataFrame([("ann lee",), ("left",)], "phrase string")
+    assert sorted(map(tuple, phrase_candidates(texts, phrases, "id").collect())) == [(2, "ann lee"), (2, "left")]
