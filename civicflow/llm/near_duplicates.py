@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from civicflow.llm.batches import mix, shingle_hashes, slices, word_hashes
 from civicflow.llm.storage import stored
 from civicflow.operators.components import connected_components
+from civicflow.operators.membership import likely_among
 
 HASHES = 64
 FIRST_SPLITS = 2
@@ -279,7 +280,7 @@ def similar_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", k
 
     def sets_of(some: DataFrame) -> DataFrame:
         return (
-            named.join(some, "text_key").where(F.col("doc").eqNullSafe(F.col("example"))).select("record", "component", "text")
+            likely_among(named, some, ["text_key"]).join(some, "text_key").where(F.col("doc").eqNullSafe(F.col("example"))).select("record", "component", "text")
             .mapInArrow(_shingles(k), "record bigint, component bigint, shingles array<bigint>")
         )
 
