@@ -16,6 +16,7 @@ from civicflow.llm.language_id import UNKNOWN, predict_language, train_language_
 from civicflow.llm.near_duplicates import similar_texts
 from civicflow.llm.quality import score_quality
 from civicflow.llm.storage import stored
+from civicflow.operators.membership import likely_among, not_among
 from civicflow.session import table
 
 
@@ -64,10 +65,10 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> Da
     similar = (F.col("row") != F.col("class_id")).alias("similar")
     decided = similar_texts(keyed, "row").groupBy("row", similar).agg(F.count(F.lit(1)).alias("n"))
     changed = stored(decided.where("similar OR n > 1").select("row", "similar"), "similar-rows")
-    kept = keyed.join(changed.select("row"), "row", "left_anti")
+    kept = not_among(keyed, changed, ["row"])
     repeated = changed.where("NOT similar").select("row")
     if not repeated.isEmpty():
-        kept = kept.unionByName(keyed.join(repeated, "row", "left_semi").dropDuplicates(["row"]))
+        kept = kept.unionByName(likely_among(keyed, repeated, ["row"]).join(repeated, "row", "left_semi").dropDuplicates(["row"]))
     return as_before(kept, docs)
 
 
@@ -75,7 +76,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> D
     """Drop documents that contain an item of the benchmark."""
     keyed = with_row_key(docs)
     leaks = stored(benchmark_leaks(keyed, table(spark, tables, "benchmark"), "row").select("row").distinct(), "leaking-rows")
-    return as_before(keyed.join(leaks, "row", "left_anti"), docs)
+    return as_before(not_among(keyed, leaks, ["row"]), docs)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
