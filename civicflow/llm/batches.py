@@ -25,18 +25,23 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = 4096) -> Iterator[tuple[int, int]]:
-    """Ranges of rows that hold about ``max_bytes`` of text each, or one longer text."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+def ranges(sizes: pa.Array, most: int, max_rows: int = 4096) -> Iterator[tuple[int, int]]:
+    """Ranges of rows whose ``sizes`` add up to about ``most`` each, or one larger row. Null counts as nothing."""
+    ends = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False).astype(np.int64))
     start = 0
-    while start < len(texts):
+    while start < len(sizes):
         before = ends[start - 1] if start else 0
-        stop = int(np.searchsorted(ends, before + max_bytes, side="right"))
+        stop = int(np.searchsorted(ends, before + most, side="right"))
         stop = max(start + 1, min(stop, start + max_rows))
         yield start, stop
         start = stop
 
 
+def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = 4096) -> Iterator[tuple[int, int]]:
+    """Ranges of rows that hold about ``max_bytes`` of text each, or one longer text."""
+    return ranges(pc.binary_length(texts), max_bytes, max_rows)
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, dtype=np.uint64)
     out[:1] = 1

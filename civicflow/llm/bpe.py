@@ -23,7 +23,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicflow.llm.batches import slices
+from civicflow.llm.batches import ranges, slices
 from civicflow.llm.storage import stored
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -191,13 +191,18 @@ def joined_bytes(rows: pa.ListArray, data: np.ndarray, starts: np.ndarray, block
     return pc.if_else(rows.is_valid(), found, None)
 
 
+def decoded(batches: Iterator[pa.ListArray], data: np.ndarray, starts: np.ndarray, most: int = 1 << 17) -> Iterator[pa.Array]:
+    """``joined_bytes`` of all lists in order, for about ``most`` ids at a time, as a batch may hold many millions."""
+    for rows in batches:
+        for start, stop in ranges(pc.list_value_length(rows), most):
+            yield joined_bytes(rows.slice(start, stop - start), data, starts)
+
+
 def decode(ids: Column, ranks: bytes) -> Column:
     """The bytes that a column of token ids stands for: each token's raw bytes, one after the other."""
 
     @F.arrow_udf("binary")
     def join(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        data, starts = _token_bytes(ranks)
-        for rows in batches:
-            yield joined_bytes(rows, data, starts)
+        yield from decoded(batches, *_token_bytes(ranks))
 
     return join(ids)

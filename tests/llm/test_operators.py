@@ -5,6 +5,7 @@ All texts, addresses and vectors here are made up for the tests.
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -168,6 +169,20 @@ def test_decoding_in_blocks_keeps_nulls_and_empty_rows():
     assert len(bpe.joined_bytes(rows[:0], data, starts)) == 0
 
 
+def test_decoding_a_large_batch_takes_little_memory():
+    data, starts = np.frombuffer(b"abbccc", dtype=np.uint8), np.array([0, 1, 3, 6])
+    rows = pa.array([[0, 1, 2] * 300, None, []] * 4000, pa.list_(pa.int32()))
+    found = Counter()
+    tracemalloc.start()
+    try:
+        for part in bpe.decoded(iter([rows[:0], rows]), data, starts):
+            found.update(part.to_pylist())
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == {b"abbccc" * 300: 4000, None: 4000, b"": 4000} and peak < rows.nbytes
+
+
 def test_neighbours_with_copies_and_unusable_vectors(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(400, 8)).astype(np.float32)
