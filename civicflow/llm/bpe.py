@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from civicflow.llm.batches import ranges, slices
 from civicflow.llm.storage import stored
+from civicflow.session import limit_batches
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Characters after a boundary that can still change it: the rest of a contraction, or a lookahead.
@@ -132,6 +133,7 @@ def encode_texts(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", text: st
     ``overlap`` are in characters; texts no longer than a chunk are encoded
     as they are.
     """
+    limit_batches(docs.sparkSession)
     given = docs.select(F.col(doc_id).alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     kind = given.schema["doc"].dataType.simpleString()
     short = given.where(F.length("text") <= chunk).mapInArrow(_encode_whole(ranks), f"doc {kind}, ids array<int>")

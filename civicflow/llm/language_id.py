@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from civicflow.llm.batches import slices
 from civicflow.llm.sampling import bounded_sample
+from civicflow.session import limit_batches
 
 FEATURES = 1 << 15
 UNKNOWN = "und"
@@ -131,6 +132,7 @@ def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "l
     crowd out others; a fifth of these is kept aside for the temperature.
     Rows without text or language are left out.
     """
+    limit_batches(labelled.sparkSession)
     known = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
     idf = inverse_document_frequencies(known)
     keys = known.select("lang", F.xxhash64("text").alias("key")).distinct()
@@ -171,6 +173,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text")
     text when the model knows no language. Columns of ``docs`` that have one of
     these two names are replaced.
     """
+    limit_batches(docs.sparkSession)
     languages, idf, weights, temperature = model
     kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
     if not languages:

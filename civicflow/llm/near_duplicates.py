@@ -31,6 +31,7 @@ from civicflow.llm.batches import mix, shingle_hashes, slices, word_hashes
 from civicflow.llm.storage import stored
 from civicflow.operators.components import connected_components
 from civicflow.operators.membership import likely_among
+from civicflow.session import limit_batches
 
 HASHES = 64
 FIRST_SPLITS = 2
@@ -256,6 +257,7 @@ def similar_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", k
     ids are counted as links but don't name a class unless it has no other
     id. Other columns are ignored.
     """
+    limit_batches(docs.sparkSession)
     named = docs.select(F.col(doc_id).alias("doc"), F.xxhash64(text).alias("text_key"), F.coalesce(text, F.lit("")).alias("text"))
     id_type = named.schema["doc"].dataType.simpleString()
     members = stored(

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from civicflow.llm import bpe, licenses, near_duplicates, nearest
 from civicflow.llm.batches import shingle_hashes, word_hashes
 from civicflow.llm.decontamination import benchmark_leaks
-from civicflow.llm.language_id import predict_language, train_language_model
+from civicflow.llm.language_id import FEATURES, LanguageModel, predict_language, train_language_model
 from civicflow.llm.quality import score_quality, train_quality_model
 from civicflow.llm.sampling import bounded_sample
 from civicflow.llm.sharding import layout, shard_documents, with_new_shard
 from civicflow.llm.toxicity import score_toxicity, train_toxicity_model
 from civicflow.llm.url_filter import judge_urls
+from civicflow.session import BATCH_CONF
 
 DOCS = "doc_id bigint, text string"
 
@@ -31,6 +32,32 @@ def prose(seed, n, words="ash birch cedar elm fir hazel larch maple oak pine row
     return " ".join(rng.choice(words.split()) + rng.choice("abcdefgh") for _ in range(n))
 
 
+def batch_sizes(batches):
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+
+@pytest.mark.parametrize("operator", [
+    lambda docs: predict_language(docs, LanguageModel(["en"], np.ones(FEATURES), np.zeros((FEATURES, 1)), 1.0)),
+    lambda docs: train_language_model(docs.withColumn("lang", F.lit("en"))),
+    lambda docs: bpe.encode_texts(docs, b""),
+    near_duplicates.similar_texts,
+], ids=["predict_language", "train_language_model", "encode_texts", "similar_texts"])
+def test_whole_texts_go_to_python_in_small_batches(spark, operator):
+    session = spark.newSession()
+    operator(session.createDataFrame([(1, "ash birch cedar")], DOCS))
+    texts = session.range(0, 60, 1, 1).select(F.repeat(F.lit("ash "), 50_000).alias("text"))
+    sizes = [r.size for r in texts.mapInArrow(batch_sizes, "size bigint").collect()]
+    assert sum(sizes) >= 60 * 200_000 and max(sizes) < 5_000_000
+
+
+def test_a_batch_limit_of_the_session_stays(spark):
+    session = spark.newSession()
+    session.conf.set(BATCH_CONF, "1m")
+    bpe.encode_texts(session.createDataFrame([(1, "ash birch cedar")], DOCS), b"")
+    assert session.conf.get(BATCH_CONF) == "1m"
+
+
 def test_words_of_a_batch():
     texts = pa.array(["One two, THREE", None, "", "one", "Été 4x"])
     words, at = word_hashes(texts)
