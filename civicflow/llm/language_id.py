@@ -24,6 +24,7 @@ from civicflow.llm.sampling import bounded_sample
 from civicflow.session import limit_batches
 
 FEATURES = 1 << 15
+SLICE_ROWS = 16  # texts counted at once, each with a cell for every feature
 UNKNOWN = "und"
 
 
@@ -61,7 +62,7 @@ def _per_slice(work: Callable[[pa.RecordBatch, tuple], pa.RecordBatch]) -> Calla
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop in slices(batch.column(batch.num_columns - 1), max_rows=64):
+            for start, stop in slices(batch.column(batch.num_columns - 1), max_rows=SLICE_ROWS):
                 part = batch.slice(start, stop - start)
                 yield work(part, ngram_counts(part.column(part.num_columns - 1)))
 
@@ -71,7 +72,7 @@ def _per_slice(work: Callable[[pa.RecordBatch, tuple], pa.RecordBatch]) -> Calla
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     texts, total = 0, np.zeros(FEATURES, dtype=np.int64)
     for batch in batches:
-        for start, stop in slices(batch.column(0), max_rows=64):
+        for start, stop in slices(batch.column(0), max_rows=SLICE_ROWS):
             total += np.bincount(ngram_counts(batch.column(0).slice(start, stop - start))[1], minlength=FEATURES)
             texts += stop - start
     features = np.flatnonzero(total)
@@ -181,7 +182,7 @@ def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text")
 
     def predict(texts: pa.Array) -> pa.Array:
         names, chances = [], []
-        for start, stop in slices(texts, max_rows=64):
+        for start, stop in slices(texts, max_rows=SLICE_ROWS):
             part = texts.slice(start, stop - start)
             at, ids, counts = ngram_counts(part)
             values = tf_idf(at, ids, counts, idf, len(part))

@@ -48,14 +48,14 @@ def test_whole_texts_go_to_python_in_small_batches(spark, operator):
     operator(session.createDataFrame([(1, "ash birch cedar")], DOCS))
     texts = session.range(0, 60, 1, 1).select(F.repeat(F.lit("ash "), 50_000).alias("text"))
     sizes = [r.size for r in texts.mapInArrow(batch_sizes, "size bigint").collect()]
-    assert sum(sizes) >= 60 * 200_000 and max(sizes) < 5_000_000
+    assert sum(sizes) >= 60 * 200_000 and max(sizes) < 1_500_000
 
 
 def test_a_batch_limit_of_the_session_stays(spark):
     session = spark.newSession()
-    session.conf.set(BATCH_CONF, "1m")
+    session.conf.set(BATCH_CONF, "2m")
     bpe.encode_texts(session.createDataFrame([(1, "ash birch cedar")], DOCS), b"")
-    assert session.conf.get(BATCH_CONF) == "1m"
+    assert session.conf.get(BATCH_CONF) == "2m"
 
 
 def test_words_of_a_batch():
